@@ -48,34 +48,46 @@ def fill_gaps(df: DataFrame, cols: Sequence[str], by: Sequence[str], order: Sequ
 
 
 def prior_aggregates(df: DataFrame, by: Sequence[str], order: Sequence[Column | str],
-                     bucket: Column, sums: Mapping[str, Column],
-                     include_current: bool = False, key_totals: bool = False) -> DataFrame:
-    """Add, per row, the sum of each measure over the earlier rows of its key.
+                     bucket: Column, sums: Mapping[str, Column] | None = None,
+                     include_current: bool = False, key_totals: bool = False,
+                     maxes: Mapping[str, Column] | None = None) -> DataFrame:
+    """Add, per row, running sums (and running maxima) over the earlier rows of its key.
 
     ``order`` must be a total order within a key and ``bucket`` must never
     decrease along it (for example the day of the first ordering timestamp).
     With ``include_current`` the row's own values are included.  With
-    ``key_totals`` each measure's total over the whole key is added as
-    ``<name>_total``, taken from the bucket totals at no extra pass.  Rows
-    whose bucket is null see nothing before them and are not seen by others.
+    ``key_totals`` each sum's total over the whole key is added as
+    ``<name>_total``, taken from the bucket totals at no extra pass.
+    ``maxes`` work like ``sums`` with ``max`` (nulls skipped; null when no
+    earlier value), which gives "the latest X so far" when X is ordered by
+    time.  Rows whose bucket is null see nothing before them and are not seen
+    by others.
     """
     by = list(by)
-    vals = {name: f"_v_{name}" for name in sums}
+    sums = dict(sums or {})
+    maxes = dict(maxes or {})
+    vals = {name: f"_v_{name}" for name in [*sums, *maxes]}
     tagged = df.withColumn("_bucket", bucket)
-    for name, expr in sums.items():
+    for name, expr in [*sums.items(), *maxes.items()]:
         tagged = tagged.withColumn(vals[name], expr)
 
     totals = (tagged.where(F.col("_bucket").isNotNull())
               .groupBy(*by, "_bucket")
-              .agg(*[F.sum(vals[n]).alias(vals[n]) for n in sums]))
+              .agg(*[F.sum(vals[n]).alias(vals[n]) for n in sums],
+                   *[F.max(vals[n]).alias(vals[n]) for n in maxes]))
     before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(_UNBOUNDED, -1)
     whole = Window.partitionBy(*by)
     extra = [F.sum(vals[n]).over(whole).alias(f"{n}_total") for n in sums] if key_totals else []
     carry = totals.select(*by, "_bucket",
-                          *[F.coalesce(F.sum(vals[n]).over(before), F.lit(0)).alias(f"_c_{n}")
-                            for n in sums], *extra)
-
-    joined = tagged.join(carry, on=[*by, "_bucket"], how="left")
+                          *[F.coalesce(F.sum(vals[n]).over(before), F.lit(0)).alias(f"_c_{n}") for n in sums],
+                          *[F.max(vals[n]).over(before).alias(f"_c_{n}") for n in maxes], *extra)
+
+    # Null-safe on the key, so rows with a null key still form one group.
+    keyed = carry.select(*[F.col(c).alias(f"_k_{c}") for c in by], "_bucket",
+                         *[c for c in carry.columns if c not in by and c != "_bucket"])
+    joined = (tagged.join(keyed.withColumnRenamed("_bucket", "_kb"), on=[
+        *[F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in by], F.col("_bucket") == F.col("_kb")], how="left")
+        .drop("_kb", *[f"_k_{c}" for c in by]))
     end = 0 if include_current else -1
     within = Window.partitionBy(*by, "_bucket").orderBy(*order).rowsBetween(_UNBOUNDED, end)
     out = joined
@@ -83,7 +95,11 @@ def prior_aggregates(df: DataFrame, by: Sequence[str], order: Sequence[Column |
         running = F.coalesce(F.sum(vals[n]).over(within), F.lit(0))
         out = out.withColumn(n, F.when(F.col("_bucket").isNull(), F.lit(0))
                              .otherwise(F.coalesce(F.col(f"_c_{n}"), F.lit(0)) + running))
-    return out.drop("_bucket", *vals.values(), *[f"_c_{n}" for n in sums])
+    for n in maxes:
+        running = F.max(vals[n]).over(within)
+        out = out.withColumn(n, F.when(F.col("_bucket").isNotNull(),
+                                       F.greatest(F.col(f"_c_{n}"), running)))
+    return out.drop("_bucket", *vals.values(), *[f"_c_{n}" for n in vals])
 
 
 def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: str, right_time: str,
