@@ -8,10 +8,13 @@ and ids are never reissued.  A clock log row must have ``log_type`` exactly
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gannet.operators.ranking import global_positions
+from gannet.sources.sinks import write_parquet
 from gannet.sources.tables import Tables
 
 VALID_LOG_TYPES = ("IN", "OUT")
@@ -116,6 +119,26 @@ def delete_users(users: DataFrame, logs: DataFrame, samples: DataFrame, ids: Dat
     return kept_users, kept_logs.select(*logs.columns), kept_samples
 
 
+def delete_users_job(spark: SparkSession, tables_dir: str, ids: DataFrame, samples: DataFrame,
+                     out_dir: str | None = None) -> DataFrame:
+    """Delete ``ids`` from the registry built from the sign-ups and return the new log store.
+
+    With ``out_dir`` the new registry, log store, face samples and the id
+    high-water mark (taken before the deletion) are written there as Parquet
+    snapshots, and the log store is read back from its snapshot.
+    """
+    t = Tables(spark, tables_dir)
+    users = registered_users(t.user_signups)
+    kept_users, kept_logs, kept_samples = delete_users(users, t.attendance_logs, samples, ids)
+    if out_dir is None:
+        return kept_logs
+    write_parquet(id_high_water_mark(users), os.path.join(out_dir, "id_high_water_mark"))
+    write_parquet(kept_users, os.path.join(out_dir, "users"))
+    write_parquet(kept_samples, os.path.join(out_dir, "face_samples"))
+    write_parquet(kept_logs, os.path.join(out_dir, "attendance_logs"))
+    return spark.read.parquet(os.path.join(out_dir, "attendance_logs"))
+
+
 def id_high_water_mark(users: DataFrame) -> DataFrame:
     """The largest id ever issued (kept beside the registry so deleted ids are not reused)."""
     return users.agg(F.max("id").alias("high_water_mark"))

@@ -23,10 +23,19 @@ def accept_matches(detections: DataFrame, threshold: float = THRESHOLD) -> DataF
     return detections.withColumn("accepted", F.coalesce(ok, F.lit(False)))
 
 
+def _scan_order() -> F.Column:
+    """Sort key of detections: time (missing times last), then scan id."""
+    return F.struct(F.col("ts").isNull().alias("_late"), "ts", "scan_id")
+
+
 def first_recognition(detections: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Per session, the first accepted detection in ``(ts, scan_id)`` order; later ones are ignored."""
+    """Per session, the first accepted detection in ``(ts, scan_id)`` order; later ones are ignored.
+
+    A grouped ``min_by`` (partial aggregation per partition, then one row per
+    session), so a long session never gathers its rows in one place.
+    """
     acc = accept_matches(detections, threshold).where("accepted")
-    first = acc.groupBy("session_id").agg(F.min(F.struct("ts", "scan_id", "label")).alias("f"))
+    first = acc.groupBy("session_id").agg(F.min_by(F.struct("scan_id", "ts", "label"), _scan_order()).alias("f"))
     return first.select("session_id", "f.scan_id", "f.ts", "f.label")
 
 
@@ -38,7 +47,8 @@ def resolve_identity(detections: DataFrame, users: DataFrame, threshold: float =
     by_name = users.groupBy("name").agg(F.min("id").alias("user_id"))
     acc = accept_matches(detections, threshold).where("accepted").join(
         by_name.withColumnRenamed("name", "label"), "label", "inner")
-    first = acc.groupBy("session_id").agg(F.min(F.struct("ts", "scan_id", "label", "user_id")).alias("f"))
+    first = acc.groupBy("session_id").agg(
+        F.min_by(F.struct("ts", "scan_id", "label", "user_id"), _scan_order()).alias("f"))
     sessions = detections.select("session_id").distinct()
     out = sessions.join(first, "session_id", "left")
     return out.select("session_id", F.col("f.scan_id").alias("scan_id"), F.col("f.user_id").alias("user_id"),

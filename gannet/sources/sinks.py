@@ -1,4 +1,8 @@
-"""Writers: header CSV, Parquet and label-partitioned sample folders."""
+"""Writers: header CSV, Parquet and label-partitioned sample folders.
+
+Writers never replace existing data: a path that already exists is an error,
+so a job cannot delete output it did not make.  Give each run a new folder.
+"""
 
 from __future__ import annotations
 
@@ -8,18 +12,18 @@ from pyspark.sql import Column, DataFrame
 
 
 def write_csv(df: DataFrame, path: str, order_by: Sequence[Column | str] = ()) -> None:
-    """Header CSV, overwriting ``path``.
+    """Header CSV at the new path ``path``.
 
     With ``order_by`` the rows are range-partitioned and sorted, so the part
     files concatenate in order without funnelling all rows through one task.
     """
     out = df.orderBy(*order_by) if order_by else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("errorifexists").option("header", True).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Columnar copy, overwriting ``path``."""
-    writer = df.write.mode("overwrite")
+    """Columnar copy at the new path ``path``."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
