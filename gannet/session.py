@@ -65,3 +65,19 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
 def fresh_path(root: str, name: str) -> str:
     """A new, unused path under ``root`` for a job's own output."""
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def work_root(spark: SparkSession) -> str:
+    """Folder for a job's intermediate tables and models: the configured checkpoint folder.
+
+    In local mode (one machine, so a local folder is shared by every task)
+    an unset checkpoint folder is set to a new temporary folder; on a
+    cluster the setting is required.
+    """
+    root = _configured_checkpoint_dir(spark)
+    if root:
+        return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+    import tempfile
+    return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="gannet-work-"))
