@@ -91,9 +91,12 @@ def enriched_order_items(items: DataFrame, sellers: DataFrame, products: DataFra
                     "order_purchase_timestamp"))
 
 
-def delivered_order_outcomes(orders: DataFrame) -> DataFrame:
-    """Per delivered order: promised and approval delays in days, calendar flags and the late label."""
-    d = delivered_orders(orders)
+def delivered_order_outcomes(orders: DataFrame, ready: bool = False) -> DataFrame:
+    """Per delivered order: promised and approval delays in days, calendar flags and the late label.
+
+    With ``ready`` the orders are already the distinct delivered orders.
+    """
+    d = orders if ready else delivered_orders(orders)
     cal = purchase_calendar("order_purchase_timestamp")
     return d.select(
         "order_id", "order_purchase_timestamp",
@@ -105,10 +108,13 @@ def delivered_order_outcomes(orders: DataFrame) -> DataFrame:
 
 
 def order_basket_summary(orders: DataFrame, items: DataFrame, products: DataFrame,
-                         sellers: DataFrame) -> DataFrame:
-    """Per delivered order with items: counts, sums, mean product size, modal category and seller state."""
-    d = delivered_orders(orders).select("order_id", "order_purchase_timestamp")
-    rows = (distinct_items(items).join(d, "order_id", "inner")
+                         sellers: DataFrame, ready: bool = False) -> DataFrame:
+    """Per delivered order with items: counts, sums, mean product size, modal category and seller state.
+
+    With ``ready`` the orders are the distinct delivered orders and the items distinct.
+    """
+    d = (orders if ready else delivered_orders(orders)).select("order_id", "order_purchase_timestamp")
+    rows = ((items if ready else distinct_items(items)).join(d, "order_id", "inner")
             .join(products.select("product_id", "product_category_name", "product_weight_g",
                                   "product_length_cm", "product_height_cm", "product_width_cm"),
                   "product_id", "left")
@@ -128,14 +134,14 @@ def order_basket_summary(orders: DataFrame, items: DataFrame, products: DataFram
 
 
 def order_places(orders: DataFrame, items: DataFrame, customers: DataFrame, sellers: DataFrame,
-                 geo: DataFrame) -> DataFrame:
+                 geo: DataFrame, ready: bool = False) -> DataFrame:
     """Per delivered order: customer state, seller state or MULTI, same-state flag and distance in km."""
-    d = delivered_orders(orders).select("order_id", "customer_id")
+    d = (orders if ready else delivered_orders(orders)).select("order_id", "customer_id")
     cents = zip_centroids(geo)
     seller_pos = (sellers.select("seller_id", "seller_state", "seller_zip_code_prefix")
                   .join(cents.withColumnRenamed("zip_code_prefix", "seller_zip_code_prefix"),
                         "seller_zip_code_prefix", "left"))
-    per_order = (distinct_items(items).select("order_id", "seller_id")
+    per_order = ((items if ready else distinct_items(items)).select("order_id", "seller_id")
                  .join(seller_pos, "seller_id", "left")
                  .groupBy("order_id").agg(
                      F.count_distinct("seller_id").alias("_n_sellers"),
@@ -154,17 +160,18 @@ def order_places(orders: DataFrame, items: DataFrame, customers: DataFrame, sell
 
 # --------------------------------------------------------------------------- seller histories
 
-def delivered_pairs(orders: DataFrame, items: DataFrame) -> DataFrame:
+def delivered_pairs(orders: DataFrame, items: DataFrame, ready: bool = False) -> DataFrame:
     """Distinct (order, seller) pairs of delivered orders with purchase time, delivery time and label."""
-    d = delivered_orders(orders).select(
+    d = (orders if ready else delivered_orders(orders)).select(
         "order_id", "order_purchase_timestamp", "order_delivered_customer_date",
         late_label("order_delivered_customer_date", "order_estimated_delivery_date").alias(LABEL))
-    return distinct_items(items).select("order_id", "seller_id").distinct().join(d, "order_id", "inner")
+    it = items if ready else distinct_items(items)
+    return it.select("order_id", "seller_id").distinct().join(d, "order_id", "inner")
 
 
-def seller_prior_late_rate(orders: DataFrame, items: DataFrame) -> DataFrame:
+def seller_prior_late_rate(orders: DataFrame, items: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Per delivered pair: the seller's earlier delivered pairs and their late share (0.0 if none)."""
-    pairs = delivered_pairs(orders, items)
+    pairs = delivered_pairs(orders, items) if pairs is None else pairs
     hist = prior_aggregates(pairs, by=["seller_id"], order=["order_purchase_timestamp", "order_id"],
                             bucket=history_bucket("order_purchase_timestamp"),
                             sums={"prior_orders": F.lit(1).cast("bigint"), "_late": F.col(LABEL).cast("bigint")})
@@ -202,15 +209,15 @@ def seller_late_rate_point_in_time(orders: DataFrame, items: DataFrame) -> DataF
                     safe_ratio(late, known).alias("seller_delay_rate_pit"))
 
 
-def review_rows(reviews: DataFrame, items: DataFrame) -> DataFrame:
+def review_rows(reviews: DataFrame, items: DataFrame, ready: bool = False) -> DataFrame:
     """Each distinct review joined to every distinct seller of its order (any order status)."""
-    sellers_of_order = distinct_items(items).select("order_id", "seller_id").distinct()
+    sellers_of_order = (items if ready else distinct_items(items)).select("order_id", "seller_id").distinct()
     return reviews.distinct().join(sellers_of_order, "order_id", "inner")
 
 
-def seller_prior_review_stats(reviews: DataFrame, items: DataFrame) -> DataFrame:
+def seller_prior_review_stats(reviews: DataFrame, items: DataFrame, ready: bool = False) -> DataFrame:
     """Per review and seller: mean score and share of scores <= 2 over the seller's earlier reviews."""
-    rows = review_rows(reviews, items)
+    rows = review_rows(reviews, items, ready)
     order = ["review_creation_date", "order_id", "review_id", "review_score", "review_answer_timestamp",
              "review_comment_title", "review_comment_message"]
     scored = F.col("review_score").isNotNull()
@@ -223,10 +230,12 @@ def seller_prior_review_stats(reviews: DataFrame, items: DataFrame) -> DataFrame
                        safe_ratio("_bad", "_c").alias("bad_review_rate_hist"))
 
 
-def seller_review_asof(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+def seller_review_asof(orders: DataFrame, items: DataFrame, reviews: DataFrame,
+                       pairs: DataFrame | None = None, ready: bool = False) -> DataFrame:
     """Per delivered pair: the statistics of the seller's last review at or before purchase time."""
-    pairs = delivered_pairs(orders, items).select("order_id", "seller_id", "order_purchase_timestamp")
-    stats = seller_prior_review_stats(reviews, items)
+    pairs = (delivered_pairs(orders, items) if pairs is None else pairs).select(
+        "order_id", "seller_id", "order_purchase_timestamp")
+    stats = seller_prior_review_stats(reviews, items, ready)
     m = asof_join(pairs, stats, by=["seller_id"], left_time="order_purchase_timestamp",
                   right_time="review_creation_date", right_order=["order_id", "review_id"],
                   payload=["avg_review_hist", "bad_review_rate_hist"], bucket=history_bucket)
@@ -235,10 +244,12 @@ def seller_review_asof(orders: DataFrame, items: DataFrame, reviews: DataFrame)
                     F.coalesce(F.col("match.bad_review_rate_hist"), F.lit(0.0)).alias("bad_review_rate_hist"))
 
 
-def order_seller_history(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+def order_seller_history(orders: DataFrame, items: DataFrame, reviews: DataFrame,
+                         ready: bool = False) -> DataFrame:
     """Per delivered order with items: unweighted mean over its sellers of the three history features."""
-    late = seller_prior_late_rate(orders, items)
-    asof = seller_review_asof(orders, items, reviews)
+    pairs = delivered_pairs(orders, items, ready)
+    late = seller_prior_late_rate(orders, items, pairs)
+    asof = seller_review_asof(orders, items, reviews, pairs, ready)
     return (late.join(asof, ["order_id", "seller_id"], "inner").groupBy("order_id")
             .agg(F.avg("seller_delay_rate_hist").alias("seller_delay_rate_hist"),
                  F.avg("avg_review_score_hist").alias("avg_review_score_hist"),
@@ -254,14 +265,17 @@ def order_features(orders: DataFrame, items: DataFrame, reviews: DataFrame, cust
     Orders without items keep their row with null basket and history
     columns and seller state ``MULTI``.
     """
-    outcomes = delivered_order_outcomes(orders)
-    basket = order_basket_summary(orders, items, products, sellers).select(
+    # Every part takes the same de-duplicated orders and items, so identical shuffles can be reused.
+    orders = delivered_orders(orders)
+    items = distinct_items(items)
+    outcomes = delivered_order_outcomes(orders, ready=True)
+    basket = order_basket_summary(orders, items, products, sellers, ready=True).select(
         "order_id", "n_items", "n_sellers", "total_price", "total_freight", "avg_shipping_limit_gap_days",
         "avg_product_weight_g",
         (F.col("avg_product_length_cm") * F.col("avg_product_height_cm") * F.col("avg_product_width_cm"))
         .alias("avg_product_volume_cm3"), "product_category_mode")
-    places = order_places(orders, items, customers, sellers, geo)
-    history = order_seller_history(orders, items, reviews)
+    places = order_places(orders, items, customers, sellers, geo, ready=True)
+    history = order_seller_history(orders, items, reviews, ready=True)
     return (outcomes.join(basket, "order_id", "left").join(places, "order_id", "left")
             .join(history, "order_id", "left").select(*FEATURE_COLUMNS))
 
@@ -483,9 +497,23 @@ def facet_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facet_values(t.shop_orders, t.order_items, t.customers, t.sellers, t.products, t.geolocation)
 
 
+def stored_order_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-order table written once as Parquet under the work folder and read back.
+
+    Jobs that pass over the table several times (learning fill values and
+    vocabularies, then encoding) read the stored copy instead of re-running
+    the joins and history windows; the write also cuts the long lineage.
+    """
+    from gannet.session import fresh_path, work_root
+    from gannet.sources.sinks import write_parquet
+    path = fresh_path(work_root(spark), "order-features")
+    write_parquet(order_features_from(Tables(spark, tables_dir)), path)
+    return spark.read.parquet(path)
+
+
 def feature_fill_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_fill_values(training_rows(order_features_from(Tables(spark, tables_dir))))
 
 
 def encode_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return encode_features(order_features_from(Tables(spark, tables_dir)))
+    return encode_features(stored_order_features(spark, tables_dir))
