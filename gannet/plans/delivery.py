@@ -259,15 +259,17 @@ def order_seller_history(orders: DataFrame, items: DataFrame, reviews: DataFrame
 # --------------------------------------------------------------------------- the order table
 
 def order_features(orders: DataFrame, items: DataFrame, reviews: DataFrame, customers: DataFrame,
-                   sellers: DataFrame, products: DataFrame, geo: DataFrame) -> DataFrame:
+                   sellers: DataFrame, products: DataFrame, geo: DataFrame, ready: bool = False) -> DataFrame:
     """One row per delivered order with the 24 feature and label columns.
 
     Orders without items keep their row with null basket and history
-    columns and seller state ``MULTI``.
+    columns and seller state ``MULTI``.  With ``ready`` the orders are
+    already the distinct delivered orders and the items distinct.
     """
-    # Every part takes the same de-duplicated orders and items, so identical shuffles can be reused.
-    orders = delivered_orders(orders)
-    items = distinct_items(items)
+    # Every part takes the same de-duplicated orders and items.
+    if not ready:
+        orders = delivered_orders(orders)
+        items = distinct_items(items)
     outcomes = delivered_order_outcomes(orders, ready=True)
     basket = order_basket_summary(orders, items, products, sellers, ready=True).select(
         "order_id", "n_items", "n_sellers", "total_price", "total_freight", "avg_shipping_limit_gap_days",
@@ -427,6 +429,26 @@ def order_features_from(t: Tables) -> DataFrame:
                           t.geolocation)
 
 
+def order_features_stored_inputs(spark: SparkSession, t: Tables) -> DataFrame:
+    """``order_features`` over de-duplicated orders and items written once under the work folder.
+
+    The feature parts read orders and items about ten times between them
+    (basket, places, seller pairs, review sellers, and the running-aggregate
+    operators, which read their input twice).  Writing the two de-duplicated
+    inputs first makes each of those reads a scan of a clean, smaller table
+    instead of a fresh scan and de-duplicating shuffle of the raw input, and
+    cuts the lineage.
+    """
+    from gannet.session import fresh_path, work_root
+    from gannet.sources.sinks import write_parquet
+    root = work_root(spark)
+    paths = {"orders": fresh_path(root, "delivered-orders"), "items": fresh_path(root, "distinct-items")}
+    write_parquet(delivered_orders(t.shop_orders), paths["orders"])
+    write_parquet(distinct_items(t.order_items), paths["items"])
+    return order_features(spark.read.parquet(paths["orders"]), spark.read.parquet(paths["items"]),
+                          t.order_reviews, t.customers, t.sellers, t.products, t.geolocation, ready=True)
+
+
 def zip_centroids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zip_centroids(Tables(spark, tables_dir).geolocation)
 
@@ -477,7 +499,7 @@ def order_seller_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_features_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """The per-order table; with ``out_path`` also written as header CSV in column order."""
-    feats = order_features_from(Tables(spark, tables_dir))
+    feats = order_features_stored_inputs(spark, Tables(spark, tables_dir))
     if out_path is not None:
         from gannet.sources.sinks import write_csv
         write_csv(feats, out_path, order_by=["order_id"])
@@ -507,7 +529,7 @@ def stored_order_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     from gannet.session import fresh_path, work_root
     from gannet.sources.sinks import write_parquet
     path = fresh_path(work_root(spark), "order-features")
-    write_parquet(order_features_from(Tables(spark, tables_dir)), path)
+    write_parquet(order_features_stored_inputs(spark, Tables(spark, tables_dir)), path)
     return spark.read.parquet(path)
 
 
