@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gannet.operators.ranking import global_positions
-from gannet.sources.sinks import write_parquet
+from gannet.sources.sinks import write_csv, write_parquet
 from gannet.sources.tables import Tables
 
 VALID_LOG_TYPES = ("IN", "OUT")
@@ -146,17 +146,47 @@ def id_high_water_mark(users: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- jobs over a table folder
 
-def register_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return register_users(Tables(spark, tables_dir).user_signups)[0]
+def register_users_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       registry_dir: str | None = None) -> DataFrame:
+    """Registration decisions for the sign-ups in ``tables_dir``.
+
+    With ``out_dir`` the new users, the quarantined submissions and the id
+    high-water mark are written there.  With ``registry_dir`` (an earlier
+    ``out_dir``) the submissions are merged into that registry: emails it
+    holds are duplicates and ids at or below its high-water mark are never
+    issued again; the written users table is the old registry plus the new
+    users.
+    """
+    signups = Tables(spark, tables_dir).user_signups
+    existing, mark = None, None
+    if registry_dir is not None:
+        existing = spark.read.parquet(os.path.join(registry_dir, "users"))
+        mark = spark.read.parquet(os.path.join(registry_dir, "id_high_water_mark")).first().high_water_mark
+    decisions, users, quarantine = register_users(signups, existing, mark)
+    if out_dir is not None:
+        registry = users if existing is None else existing.unionByName(users)
+        write_parquet(registry, os.path.join(out_dir, "users"))
+        write_parquet(quarantine, os.path.join(out_dir, "quarantine"))
+        stored = spark.read.parquet(os.path.join(out_dir, "users"))
+        marks = id_high_water_mark(stored)
+        if mark is not None:
+            marks = marks.select(F.greatest(F.col("high_water_mark"), F.lit(mark)).alias("high_water_mark"))
+        write_parquet(marks, os.path.join(out_dir, "id_high_water_mark"))
+    return decisions
 
 
 def record_attendance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_logs(Tables(spark, tables_dir).attendance_logs)
 
 
-def attendance_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def attendance_history_job(spark: SparkSession, tables_dir: str, day=None, user_id: int | None = None,
+                           out_path: str | None = None) -> DataFrame:
+    """The history with optional filters; with ``out_path`` exported as header CSV, newest first."""
     t = Tables(spark, tables_dir)
-    return attendance_history(t.attendance_logs, registered_users(t.user_signups))
+    history = attendance_history(t.attendance_logs, registered_users(t.user_signups), day, user_id)
+    if out_path is not None:
+        write_csv(history, out_path, order_by=["rank"])
+    return history
 
 
 REGISTER_USERS_SQL = """
