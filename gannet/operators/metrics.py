@@ -195,14 +195,14 @@ def corpus_bleu(pairs: DataFrame, key: str, prediction: str = "prediction", targ
     toks = pairs.select(F.col(key).alias("_pair"), tokens(prediction).alias("_c"), tokens(target).alias("_r"))
     lengths = toks.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("_c")).alias("c_len"),
                        F.sum(F.size("_r")).alias("r_len"))
-    grams = None
-    for n in range(1, max_n + 1):
-        side_c = toks.select("_pair", F.lit(n).alias("order"), F.explode(_ngrams(F.col("_c"), n)).alias("gram"),
-                             F.lit(1).alias("in_c"), F.lit(0).alias("in_r"))
-        side_r = toks.select("_pair", F.lit(n).alias("order"), F.explode(_ngrams(F.col("_r"), n)).alias("gram"),
-                             F.lit(0).alias("in_c"), F.lit(1).alias("in_r"))
-        part = side_c.unionByName(side_r)
-        grams = part if grams is None else grams.unionByName(part)
+
+    # One explode per row over all n-gram orders of both sides, so each text is read once.
+    def tagged(side: str, n: int, in_c: int) -> F.Column:
+        return F.transform(_ngrams(F.col(side), n), lambda g: F.struct(
+            F.lit(n).alias("order"), g.alias("gram"), F.lit(in_c).alias("in_c"), F.lit(1 - in_c).alias("in_r")))
+
+    parts = [tagged(side, n, in_c) for n in range(1, max_n + 1) for side, in_c in (("_c", 1), ("_r", 0))]
+    grams = toks.select("_pair", F.explode(F.concat(*parts)).alias("g")).select("_pair", "g.*")
     clipped = (grams.groupBy("_pair", "order", "gram").agg(F.sum("in_c").alias("c"), F.sum("in_r").alias("r"))
                .groupBy("order").agg(F.sum(F.least("c", "r")).alias("match"), F.sum("c").alias("total")))
     p = clipped.agg(*[F.max(F.when(F.col("order") == n, F.try_divide(F.col("match").cast("double"), F.col("total"))))
