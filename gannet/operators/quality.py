@@ -95,3 +95,22 @@ def null_profile(df: DataFrame, top: int = 12) -> DataFrame:
     # The window runs over one row per column of the table: its size is the schema width.
     return (ranked.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= top))
+
+
+def feature_columns(df: DataFrame, exclude: Iterable[str] = ()) -> tuple[list[str], list[str]]:
+    """Model input columns split by type: ``(numeric, categorical)``, without the excluded ones.
+
+    Numbers and booleans are numeric; strings are categorical; timestamps,
+    dates and nested types are never features.
+    """
+    from pyspark.sql import types as T
+    skip = set(exclude)
+    numeric, categorical = [], []
+    for field in df.schema.fields:
+        if field.name in skip:
+            continue
+        if isinstance(field.dataType, (T.NumericType, T.BooleanType)):
+            numeric.append(field.name)
+        elif isinstance(field.dataType, T.StringType):
+            categorical.append(field.name)
+    return numeric, categorical

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 L, I, D, S, B = T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType(), T.BooleanType()
@@ -69,6 +70,33 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             name: str | None = None, line_sep: str | None = None) -> DataFrame:
+    """Header CSV to a typed table.
+
+    Header names are trimmed (and a leading byte-order mark dropped), then
+    matched to the schema (``schema``, or the declared schema of table
+    ``name``) by name; columns the schema lacks are dropped.  ``NA`` and empty
+    fields are missing values.  Values are cast under the session's ANSI
+    rules, so text that is not a valid number or date is an error.
+    ``line_sep`` reads files with unusual line ends (for example ``"\\r"``).
+    """
+    if schema is None and name is not None:
+        schema = SCHEMAS[name]
+    reader = spark.read.option("header", True).option("encoding", "UTF-8")
+    if line_sep is not None:
+        reader = reader.option("lineSep", line_sep)
+    raw = reader.csv(path)
+    raw = raw.toDF(*[c.replace("\ufeff", "").strip() for c in raw.columns])
+    if schema is None:
+        return raw
+
+    def value(c: str) -> F.Column:
+        return F.when(F.col(c).isin("NA", ""), F.lit(None)).otherwise(F.col(c))
+
+    return raw.select(*[value(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 class Tables:
     """Lazy, typed access to the tables of one folder: ``Tables(spark, root).weekly_sales``."""
 
