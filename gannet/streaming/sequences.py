@@ -36,7 +36,8 @@ def _replay(step: Step, fields: list[str], initial: dict, out_cols: list[str], k
             pending = json.loads(pending_text)
             inner = json.loads(inner_text)
         else:
-            next_seq, pending, inner = 1, {}, dict(initial)
+            # A fresh copy per session: nested lists must not be shared between sessions.
+            next_seq, pending, inner = 1, {}, json.loads(json.dumps(initial))
         for pdf in batches:
             for row in pdf[["seq", *fields]].to_dict("records"):
                 s = int(row["seq"])
