@@ -29,3 +29,18 @@ CASES = [
 def test_retail_matches_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     assert_same_rows(job(spark, root), duck(root, sql))
+
+
+def test_reports_are_written_as_sorted_csv(spark, sf001):
+    from gannet.session import fresh_path, work_root
+
+    out = fresh_path(work_root(spark), "retail-out")
+    written = {r.report: r.path for r in retail.retail_reports_job(spark, sf001, out_dir=out).collect()}
+    assert set(written) == set(retail.REPORTS)
+    prepared = spark.read.parquet(out + "/prepared.parquet")
+    for name, (build, _) in retail.REPORTS.items():
+        back = spark.read.option("header", True).option("inferSchema", True).csv(written[name])
+        assert back.count() == build(prepared).count(), name
+    stores = spark.read.option("header", True).option("inferSchema", True).csv(written["top_stores_total_sales"])
+    totals = [r.Weekly_Sales for r in stores.collect()]
+    assert totals == sorted(totals, reverse=True)
