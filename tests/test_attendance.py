@@ -42,3 +42,24 @@ def test_history_export_is_sorted_csv(spark, sf001):
     assert any(name.endswith(".csv") for name in os.listdir(local))
     back = spark.read.option("header", True).csv(out)
     assert back.count() == hist.count()
+
+
+def test_delete_writes_snapshots_and_keeps_the_high_water_mark(spark, sf001):
+    from gannet.sources.tables import Tables
+
+    out = fresh_path(work_root(spark), "delete-out")
+    t = Tables(spark, sf001)
+    users = attendance.registered_users(t.user_signups)
+    ids = users.orderBy(F.desc("id")).limit(3).select("id")
+    # Made-up face samples named after two users, one of them deleted.
+    gone_name = users.join(ids, "id", "left_semi").first().name
+    samples = spark.createDataFrame([(1, gone_name), (2, "Nobody Known")], "vec_id long, name string")
+    logs = attendance.delete_users_job(spark, sf001, ids, samples, out_dir=out)
+    kept = spark.read.parquet(os.path.join(out, "users"))
+    assert kept.count() == users.count() - 3
+    mark = spark.read.parquet(os.path.join(out, "id_high_water_mark")).first().high_water_mark
+    assert mark == users.agg(F.max("id")).first()[0]
+    left = {r.name for r in spark.read.parquet(os.path.join(out, "face_samples")).collect()}
+    assert gone_name not in left and "Nobody Known" in left
+    gone = {r.id for r in ids.collect()}
+    assert not logs.where(F.col("user_id").isin(*gone)).count()
