@@ -36,18 +36,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    On a cluster this must be set to a folder every executor can reach; the
-    library never falls back to a machine-local folder there.
-    """
-    root = _configured_checkpoint_dir(spark)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return root.rstrip("/")
-
-
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the configured checkpoint folder, or set ``fallback`` when none is set (tests)."""
     root = _configured_checkpoint_dir(spark)
@@ -68,16 +56,10 @@ def fresh_path(root: str, name: str) -> str:
 
 
 def work_root(spark: SparkSession) -> str:
-    """Folder for a job's intermediate tables and models: the configured checkpoint folder.
+    """Shared folder for a job's intermediate tables, models and stream state.
 
-    In local mode (one machine, so a local folder is shared by every task)
-    an unset checkpoint folder is set to a new temporary folder; on a
-    cluster the setting is required.
+    This is the folder named by ``spark.checkpoint.dir``; where none is set,
+    a folder in the session's warehouse, which the tasks share as well.
     """
-    root = _configured_checkpoint_dir(spark)
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    import tempfile
-    return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="gannet-work-"))
+    root = _configured_checkpoint_dir(spark) or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_work")
+    return root.rstrip("/")
