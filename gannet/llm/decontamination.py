@@ -22,21 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gannet.llm.common import same_key, stored
+from gannet.llm.common import FILTER_BITS, drop_listed, key_bits, same_key, stored
 from gannet.llm.words import PLAIN, Words, read_words, slices, windows
 
 SHINGLE = 3
-# Bits of the filter that decides which shingles leave a document; a fuller
-# filter lets more of them through, and the join then drops them.
-FILTER_BITS = 24
 
 
 def key_filter(keys: DataFrame, column: str) -> np.ndarray:
-    """One-hash Bloom filter of 64-bit keys: 2 MB at any number of keys."""
-    slot = F.col(column).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    rows = (keys.select(F.shiftright(slot, 6).alias("word"),
-                        F.expr(f"shiftleft(1L, cast({column} & 63 as int))").alias("bit"))
-            .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
+    """Bloom filter of 64-bit keys as an array: 2 MB at any number of keys."""
+    rows = key_bits(keys, column).toPandas()
     bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     bits[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
     return bits.view(np.uint64)
@@ -189,5 +183,4 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, size: int = 10) -> Data
     """The documents in which no benchmark window occurs, with all their columns."""
     hit = stored(benchmark_hits(docs, items, size).where("n_hit > 0")
                  .select(F.col("doc_id").alias("_id"), F.col("_text_hash").alias("_hash")).distinct(), "contaminated")
-    keyed = docs.withColumn("_text_hash", F.xxhash64("text"))
-    return keyed.join(hit, same_key(keyed, hit, {"doc_id": "_id", "_text_hash": "_hash"}), "left_anti").drop("_text_hash")
+    return drop_listed(docs, hit)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gannet.llm.common import same_key, stored
+from gannet.llm.common import flag_known, key_bits, same_key, split_listed, stored
 from gannet.llm.mixing import word_count
 
 
@@ -38,6 +38,9 @@ def repeated_chunks(docs: DataFrame, min_words: int = 50, boundary_every: int =
     repeated = stored(lines.select(F.explode(F.array("own", "pair")).alias("_key"))
                       .where("_key is not null").groupBy("_key").count().where("count > 1").select("_key"), "repeated-lines")
 
+    # Lines that surely occur once leave before their text is shuffled.
+    bits = stored(key_bits(repeated, "_key"), "repeated-bits")
+    lines = flag_known(lines, "own", bits, "_again").where("_again").drop("_again")
     again = lines.join(repeated, lines["own"] == repeated["_key"], "left_semi")
     pairs = repeated.withColumnRenamed("_key", "_pair")
     again = again.join(pairs, again["pair"] == pairs["_pair"], "left")
@@ -86,13 +89,14 @@ def remove_repeated_chunks(docs: DataFrame, min_words: int = 50, boundary_every:
             F.col("first_line").cast("long"), F.col("first_line") + F.col("n_lines") - 1)))).alias("_removed_lines"),
         F.sum("n_words").alias("_removed_words"))
         .withColumnsRenamed({"doc_id": "_id", "_text_hash": "_hash"}), "removed-lines")
-    keyed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    untouched, touched = split_listed(docs, gone)
     lines = F.split("text", "\n")
     rest = F.array_except(F.sequence(F.lit(0).cast("long"), F.size(lines) - F.lit(1).cast("long")), F.col("_removed_lines"))
     text = F.when(F.col("_removed_lines").isNull(), F.col("text")).otherwise(
         F.array_join(F.transform(rest, lambda i: F.get(lines, i.cast("int"))), "\n"))
-    return (keyed.join(gone, same_key(keyed, gone, {"doc_id": "_id", "_text_hash": "_hash"}), "left")
-            .withColumn("text", text)
+    touched = (touched.join(gone, same_key(touched, gone, {"doc_id": "_id", "_text_hash": "_hash"}), "left")
+               .withColumn("text", text).drop("_id", "_hash"))
+    return (touched.unionByName(untouched, allowMissingColumns=True)
             .withColumn("_removed_lines", F.coalesce("_removed_lines", F.array().cast("array<bigint>")))
             .withColumn("_removed_words", F.coalesce("_removed_words", F.lit(0).cast("long")))
-            .drop("_id", "_hash", "_text_hash"))
+            .drop("_text_hash"))

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gannet.llm.common import same_key, stored
+from gannet.llm.common import drop_listed, stored
 from gannet.llm.components import connected_components
 from gannet.llm.words import SPACED, mix, read_words, shingle_sets, slices
 
@@ -351,5 +351,4 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
                    .where("_n > 1").drop("_n"), "first-documents")
     gone = stored(labelled.join(first, labelled["label"] == first["_label"]).where(~place.eqNullSafe(F.col("_first")))
                   .select(F.col("doc_id").alias("_id"), F.col("_text_hash").alias("_hash")).distinct(), "later-documents")
-    keyed = docs.withColumn("_text_hash", F.xxhash64("text"))
-    return keyed.join(gone, same_key(keyed, gone, {"doc_id": "_id", "_text_hash": "_hash"}), "left_anti").drop("_text_hash")
+    return drop_listed(docs, gone)

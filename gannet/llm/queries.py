@@ -10,14 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gannet.llm.common import read_documents
+from gannet.llm.context_tree import score_texts
 from gannet.llm.decontamination import benchmark_hits
 from gannet.llm.language import held_out, learn_languages, predict_language
 from gannet.llm.lines import remove_repeated_chunks
 from gannet.llm.mixing import mix_sources
 from gannet.llm.ngram_join import near_duplicates
+from gannet.llm.perplexity import judge_documents
+from gannet.llm.token_counts import count_tokens, vocabulary_file
+from gannet.llm.weak_labels import score_quality
 
-# Documents whose fold this is are held out when languages are learned.
+# One fold of so many is held out when languages and likelihoods are learned.
 LANGUAGE_FOLDS = 5
+LIKELIHOOD_FOLDS = 7
 # Weights that sources take in turn, in code-point order.
 SOURCE_WEIGHTS = [3.0, 1.0, 2.0]
 
@@ -56,3 +61,26 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every text, learned from the documents outside the held-out fifth."""
     docs = read_documents(spark, tables_dir).withColumn("held_out", held_out(F.col("doc_id"), LANGUAGE_FOLDS, 0))
     return predict_language(docs, learn_languages(docs.where("not held_out")), ["doc_id", "held_out"])
+
+
+def section_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every line of every document under a byte-level vocabulary."""
+    return count_tokens(read_documents(spark, tables_dir), vocabulary_file())
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from heuristics without labels."""
+    return score_quality(read_documents(spark, tables_dir))
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Defects of every text and whether rules and perplexity keep it."""
+    return judge_documents(read_documents(spark, tables_dir)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "bits",
+        "lower", "upper")
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every text under a context tree, learned outside the held-out seventh, and a baseline."""
+    docs = read_documents(spark, tables_dir).withColumn("trains", ~held_out(F.col("doc_id"), LIKELIHOOD_FOLDS, 2))
+    return score_texts(docs).withColumn("held_out", ~F.col("trains")).drop("trains")
