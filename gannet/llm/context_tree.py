@@ -159,10 +159,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
     both = stored(docs.mapInArrow(score, ", ".join(f"{f.name} {f.type}" for f in _Fields)), "scored-documents")
 
     def look_up(documents: pa.Table, counted: pa.Table) -> pa.Table:
+        if not documents.num_rows:  # no document has a rare word of this part
+            return pa.table({"of_row": pa.array([], pa.int64()), "known": pa.array([], pa.int64()),
+                             "more": pa.array([], pa.float64())})
         rows, _, words = _unpack(documents)
         key = counted.column("unit").to_numpy().view(np.uint64)
         order = np.argsort(key)
-        count = counted.column("trained").to_numpy()[order][np.searchsorted(key[order], words)] if len(words) else np.zeros(0)
+        count = counted.column("trained").to_numpy()[order][np.searchsorted(key[order], words)]
         row, at = np.unique(rows, return_inverse=True)
         return pa.table({"of_row": row, "known": np.bincount(at, count > 0, len(row)).astype(np.int64),
                          "more": np.bincount(at, np.log10(count + 1.0), len(row))})

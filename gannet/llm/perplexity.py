@@ -171,7 +171,7 @@ def measure(docs: DataFrame, model: NgramModel) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = {name: i for i, name in enumerate(model.languages)}
         for batch in slices(batches):
-            language = np.array([numbers[x] for x in batch.column("lang").to_pylist()], np.int64)
+            language = np.array([numbers.get(x, len(numbers)) for x in batch.column("lang").to_pylist()], np.int64)
             words = read_words(batch.column("text"), SPACED, fold_case=False)
             first, _, at = _distinct_words(words, language)
             word, code = word_grams(words.data, words.start[first], words.end[first], ORDER)
