@@ -27,6 +27,8 @@ from gannet.functions.geo import haversine_km
 from gannet.functions.numeric import exact_sum, late_label, safe_ratio
 from gannet.operators.history import asof_join, prior_aggregates
 from gannet.operators.ranking import ordered_split
+from gannet.session import fresh_path, work_root
+from gannet.sources.sinks import write_parquet
 from gannet.sources.tables import Tables
 
 DELIVERED = "delivered"
@@ -335,18 +337,38 @@ def facet_values(orders: DataFrame, items: DataFrame, customers: DataFrame, sell
 def feature_fill_values(features: DataFrame) -> DataFrame:
     """Fill values learnt on the given (training) rows: medians of numbers, modes of categories.
 
-    Features with no non-null value are left out.
+    Features with no non-null value are left out.  The rows are read once and
+    counted per distinct value.  The counts are stored in ranges of values, and
+    running counts over these ranges find the exact middle, so no task holds
+    all values of a feature.
     """
-    aggs = ([F.median(F.col(c).cast("double")).alias(c) for c in NUMERIC_FEATURES]
-            + [F.mode(c, True).alias(c) for c in CATEGORICAL_FEATURES])
-    one = features.agg(*aggs)
-    rows = ([F.struct(F.lit(c).alias("feature"), F.lit("numeric").alias("kind"), F.col(c).alias("numeric_fill"),
-                      F.lit(None).cast("string").alias("category_fill")) for c in NUMERIC_FEATURES]
-            + [F.struct(F.lit(c).alias("feature"), F.lit("categorical").alias("kind"),
-                        F.lit(None).cast("double").alias("numeric_fill"), F.col(c).alias("category_fill"))
-               for c in CATEGORICAL_FEATURES])
-    return (one.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
-            .where(F.col("numeric_fill").isNotNull() | F.col("category_fill").isNotNull()))
+    values = ([F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("number"),
+                        F.lit(None).cast("string").alias("category")) for c in NUMERIC_FEATURES]
+              + [F.struct(F.lit(c).alias("feature"), F.lit(None).cast("double").alias("number"),
+                          F.col(c).alias("category")) for c in CATEGORICAL_FEATURES])
+    counts = (features.select(F.explode(F.array(*values)).alias("v")).select("v.*")
+              .where("number is not null or category is not null")
+              .groupBy("feature", "number", "category").agg(F.count(F.lit(1)).alias("n"))
+              .repartitionByRange("feature", "number").withColumn("value_range", F.spark_partition_id()))
+    spark = features.sparkSession
+    path = fresh_path(work_root(spark), "value-counts")
+    write_parquet(counts, path)
+    counts = spark.read.parquet(path)
+
+    upto = prior_aggregates(counts.where("number is not null").drop("category"), by=["feature"], order=["number"],
+                            bucket=F.col("value_range"), sums={"upto": F.col("n")}, include_current=True,
+                            key_totals=True)
+    # The middle rank, or the two middle ranks of an even count, lie in one or two distinct values.
+    first, last = F.ceil(F.col("upto_total") / 2), F.floor(F.col("upto_total") / 2) + 1
+    medians = (upto.where((F.col("upto") >= first) & (F.col("upto") - F.col("n") < last))
+               .groupBy("feature").agg(F.avg("number").alias("numeric_fill"))
+               .select("feature", F.lit("numeric").alias("kind"), "numeric_fill",
+                       F.lit(None).cast("string").alias("category_fill")))
+    modes = (counts.where("category is not null").groupBy("feature")
+             .agg(F.min(F.struct((-F.col("n")).alias("rarity"), "category"))["category"].alias("category_fill"))
+             .select("feature", F.lit("categorical").alias("kind"), F.lit(None).cast("double").alias("numeric_fill"),
+                     "category_fill"))
+    return medians.unionByName(modes)
 
 
 def training_rows(features: DataFrame, fraction: float = 0.8) -> DataFrame:
@@ -439,8 +461,6 @@ def order_features_stored_inputs(spark: SparkSession, t: Tables) -> DataFrame:
     instead of a fresh scan and de-duplicating shuffle of the raw input, and
     cuts the lineage.
     """
-    from gannet.session import fresh_path, work_root
-    from gannet.sources.sinks import write_parquet
     root = work_root(spark)
     paths = {"orders": fresh_path(root, "delivered-orders"), "items": fresh_path(root, "distinct-items")}
     write_parquet(delivered_orders(t.shop_orders), paths["orders"])
@@ -526,8 +546,6 @@ def stored_order_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     vocabularies, then encoding) read the stored copy instead of re-running
     the joins and history windows; the write also cuts the long lineage.
     """
-    from gannet.session import fresh_path, work_root
-    from gannet.sources.sinks import write_parquet
     path = fresh_path(work_root(spark), "order-features")
     write_parquet(order_features_stored_inputs(spark, Tables(spark, tables_dir)), path)
     return spark.read.parquet(path)

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 import os
+from functools import reduce
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ from gannet.operators.history import fill_gaps
 from gannet.operators.quality import (duplicate_rows, null_profile, require_columns, row_count_audit,
                                       trim_column_names)
 from gannet.operators.ranking import top_n_by_total
+from gannet.session import fresh_path, work_root
 from gannet.sources.sinks import write_csv, write_parquet
 from gannet.sources.tables import Tables
 
@@ -277,22 +279,16 @@ def prepare_weekly_sales_job(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def retail_reports_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Prepare once (written to Parquet when ``out_dir`` is given), then write the nine reports.
+    """Prepare once, write the nine reports as CSV and count what the files hold.
 
-    Returns a summary table of report name and path (or of name and row
-    count expression when nothing is written).
+    Everything is written to ``out_dir``, by default a new folder under the
+    work folder.  Returns one row per report: report, path, rows.
     """
-    if out_dir is None:
-        prepared = prepared_from(spark, tables_dir)
-        parts = [build(prepared).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
-                 for name, (build, _) in REPORTS.items()]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-    prepared = prepare_weekly_sales_job(spark, tables_dir, out_dir)
-    paths = retail_reports(prepared, os.path.join(out_dir, "reports"))
-    return spark.createDataFrame(list(paths.items()), "report string, path string")
+    out_dir = out_dir or fresh_path(work_root(spark), "retail-reports")
+    paths = retail_reports(prepare_weekly_sales_job(spark, tables_dir, out_dir), os.path.join(out_dir, "reports"))
+    written = [spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("rows"))
+               .select(F.lit(name).alias("report"), F.lit(path).alias("path"), "rows") for name, path in paths.items()]
+    return reduce(DataFrame.unionByName, written)
 
 
 def fill_feature_gaps_job(spark, tables_dir):

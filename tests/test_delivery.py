@@ -35,3 +35,16 @@ def test_encoded_vectors_have_fixed_width(spark, sf001):
     widths = {r[0] for r in enc.selectExpr("size(features)").distinct().collect()}
     assert len(widths) == 1
     assert enc.count() == delivery.delivered_order_outcomes_job(spark, sf001).count()
+
+
+def test_medians_and_modes_of_small_columns(spark):
+    """An even count averages its middle values, repeats count, and a column without values is left out."""
+    columns = {"total_price": [1.0, 2.0, 3.0, 4.0, None], "n_items": [5, 5, 5, 1, 9], "SLA_days": [7, None, None, None, None],
+               "total_freight": [1.0, 1.0, 1.0, 8.0, None], "customer_state": ["b", "a", "b", "a", None]}
+    every = delivery.NUMERIC_FEATURES + delivery.CATEGORICAL_FEATURES
+    schema = ", ".join(f"{c} {'string' if c in delivery.CATEGORICAL_FEATURES else 'double'}" for c in every)
+    rows = [tuple(v if v is None or isinstance(v, str) else float(v)
+                  for v in (columns.get(c, [None] * 5)[i] for c in every)) for i in range(5)]
+    filled = delivery.feature_fill_values(spark.createDataFrame(rows, schema))
+    assert {r.feature: r.numeric_fill if r.kind == "numeric" else r.category_fill for r in filled.collect()} == {
+        "total_price": 2.5, "n_items": 5.0, "SLA_days": 7.0, "total_freight": 1.0, "customer_state": "a"}
