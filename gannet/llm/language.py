@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from gannet.llm.words import SPACED, byte_class, read_words, slices
 
 UNKNOWN = "und"
-# Bounds of the training sample: documents of a language, and characters of its most frequent
-# distinct words that the automaton covers.
+# Bounds of the training sample: documents of a language (expected number), and characters of its
+# most frequent distinct words that the automaton covers.
 SAMPLE_DOCUMENTS = 400
 VOCABULARY_CHARS = 60_000
 # Words whose phrases a task remembers before it starts afresh.
@@ -93,13 +93,16 @@ def learn_languages(labelled: DataFrame, seed: int = 7) -> dict[str, SuffixAutom
 
     Automata cover equal amounts of text, the most frequent words of each
     language first, so that phrase counts compare fairly.  Rows without a text
-    or a language are passed over.
+    or a language are passed over.  ``labelled`` needs doc_id, text and lang.
     """
-    draw = Window.partitionBy("lang").orderBy("_draw", "text")
     often = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    sample = (labelled.where("text is not null and lang is not null")
-              .select("lang", "text", F.xxhash64(F.lit(seed), "text").alias("_draw"))
-              .withColumn("_rank", F.row_number().over(draw)).where(F.col("_rank") <= SAMPLE_DOCUMENTS)
+    known = labelled.where("text is not null and lang is not null").select("doc_id", "lang", "text")
+    # One row a language, as there is one automaton a language in every task later.
+    sizes = F.broadcast(known.groupBy(F.col("lang").alias("_lang")).agg(F.count("*").alias("_size")))
+    # Every row draws for itself, copies of a text too, so that no texts meet in one task to be ranked.
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 40)) / F.lit(1 << 40)
+    sample = (known.join(sizes, F.col("lang") == F.col("_lang"))
+              .where(draw * F.col("_size") < SAMPLE_DOCUMENTS)
               .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)).alias("word"))
               .groupBy("lang", "word").count()
               .withColumn("_rank", F.row_number().over(often)).where(F.col("_rank") <= VOCABULARY_CHARS).toPandas())
