@@ -27,6 +27,8 @@ UNKNOWN = "und"
 # most frequent distinct words that the automaton covers.
 SAMPLE_DOCUMENTS = 400
 VOCABULARY_CHARS = 60_000
+# Bytes of text that a task works on at a time.
+SLICE_BYTES = 1 << 20
 # Words whose phrases a task remembers before it starts afresh.
 REMEMBERED_WORDS = 500_000
 
@@ -122,44 +124,43 @@ def predict_language(docs: DataFrame, learned: dict[str, SuffixAutomaton], colum
     0; so is every text when no language was learned.
     """
     names = sorted(learned)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*columns).schema)
 
     def count_phrases(words: list[str]) -> np.ndarray:
         return np.array([[learned[n].phrases(w) for n in names] for w in words], np.int32).reshape(-1, len(names))
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("struct<lang: string, score: double>")
+    def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = pd.Index([], dtype=np.uint64)
         phrases = np.zeros((0, len(names)), np.int32)
-        for batch in slices(batches, "_text"):
-            words = read_words(batch.column("_text"), LETTERS, fold_case=False)
-            distinct, first, at = np.unique(words.hash, return_index=True, return_inverse=True)
-            place = known.get_indexer(distinct)
-            new = np.flatnonzero(place < 0)
-            spans = zip(words.start[first[new]].tolist(), words.end[first[new]].tolist())
-            counted = count_phrases([words.data[a:b].tobytes().decode("utf-8", "replace") for a, b in spans])
-            table = np.zeros((len(distinct), len(names)), np.int32)
-            table[place >= 0] = phrases[place[place >= 0]]
-            table[new] = counted
-            if len(known) + len(new) > REMEMBERED_WORDS:
-                known, phrases = known[:0], phrases[:0]
-            known, phrases = known.append(pd.Index(distinct[new])), np.concatenate([phrases, counted])
-            sums = np.zeros((len(at) + 1, len(names)), np.int64)
-            np.cumsum(table[at], axis=0, out=sums[1:])
-            total = sums[words.first[1:]] - sums[words.first[:-1]]
-            letters = batch.column("_has_letter").to_numpy(zero_copy_only=False).astype(bool) & (total.sum(axis=1) > 0)
-            ranked = np.sort(total, axis=1)
-            second = ranked[:, min(1, len(names) - 1)]
-            score = np.where(letters, 1 - ranked[:, 0] / np.maximum(second, 1), 0.0)
-            best = np.array(names, object)[total.argmin(axis=1)]
-            yield pa.RecordBatch.from_arrays(
-                [*[batch.column(c) for c in columns], pa.array(np.where(letters, best, UNKNOWN), pa.string()),
-                 pa.array(score)], [*columns, "lang_pred", "score"])
+        for texts in columns:
+            lang, score = [], []
+            for batch in slices([pa.RecordBatch.from_arrays([texts], ["text"])], size=SLICE_BYTES):
+                words = read_words(batch.column("text"), LETTERS, fold_case=False)
+                distinct, first, at = np.unique(words.hash, return_index=True, return_inverse=True)
+                place = known.get_indexer(distinct)
+                new = np.flatnonzero(place < 0)
+                spans = zip(words.start[first[new]].tolist(), words.end[first[new]].tolist())
+                counted = count_phrases([words.data[a:b].tobytes().decode("utf-8", "replace") for a, b in spans])
+                table = np.zeros((len(distinct), len(names)), np.int32)
+                table[place >= 0] = phrases[place[place >= 0]]
+                table[new] = counted
+                if len(known) + len(new) > REMEMBERED_WORDS:
+                    known, phrases = known[:0], phrases[:0]
+                known, phrases = known.append(pd.Index(distinct[new])), np.concatenate([phrases, counted])
+                text = words.text_of_word()
+                total = np.stack([np.bincount(text, column[at], batch.num_rows) for column in table.T], axis=1)
+                ranked = np.sort(total, axis=1)
+                score.append(1 - ranked[:, 0] / np.maximum(ranked[:, min(1, len(names) - 1)], 1))
+                lang.append(np.where(ranked[:, -1] > 0, np.array(names, object)[total.argmin(axis=1)], None))
+            yield pa.StructArray.from_arrays([pa.array(np.concatenate([[], *lang]), pa.string()),
+                                              pa.array(np.concatenate([[], *score]), pa.float64())], ["lang", "score"])
 
     if not names:
         return docs.select(*columns, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    return (docs.withColumns({"_text": F.lower("text"), "_has_letter": has_letter(F.col("text"))})
-            .select(*columns, "_text", "_has_letter")
-            .mapInArrow(predict, f"{schema}, lang_pred string, score double"))
+    # Only the text goes to Python; the other columns wait beside it.
+    found = F.when(has_letter(F.col("text")), predict(F.lower("text")))
+    return docs.select(*columns, F.coalesce(found["lang"], F.lit(UNKNOWN)).alias("lang_pred"),
+                       F.when(found["lang"].isNull(), 0.0).otherwise(found["score"]).alias("score"))
 
 
 def keep_known_languages(docs: DataFrame, learned: dict[str, SuffixAutomaton]) -> DataFrame:
