@@ -27,8 +27,6 @@ UNKNOWN = "und"
 # most frequent distinct words that the automaton covers.
 SAMPLE_DOCUMENTS = 400
 VOCABULARY_CHARS = 60_000
-# Bytes of text that a task works on at a time.
-SLICE_BYTES = 1 << 20
 # Words whose phrases a task remembers before it starts afresh.
 REMEMBERED_WORDS = 500_000
 
@@ -134,7 +132,7 @@ def predict_language(docs: DataFrame, learned: dict[str, SuffixAutomaton], colum
         phrases = np.zeros((0, len(names)), np.int32)
         for texts in columns:
             lang, score = [], []
-            for batch in slices([pa.RecordBatch.from_arrays([texts], ["text"])], size=SLICE_BYTES):
+            for batch in slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
                 words = read_words(batch.column("text"), LETTERS, fold_case=False)
                 distinct, first, at = np.unique(words.hash, return_index=True, return_inverse=True)
                 place = known.get_indexer(distinct)

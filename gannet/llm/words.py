@@ -18,9 +18,9 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text that one step works on; bounds the memory of the 8-byte arrays.
-STEP_BYTES = 1 << 20
+STEP_BYTES = 1 << 18
 # Bytes of text in one slice of a batch (one longer text makes a slice of its own).
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _M1, _M2 = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53)
 _BASE = 0x9E3779B97F4A7C15 | 3  # odd, so it has an inverse modulo 2**64
@@ -172,12 +172,12 @@ def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return text[new], hashes[new]
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds ``size`` bytes of text at most, or one longer text."""
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds a megabyte of text at most, or one longer text."""
     for batch in batches:
         _, offsets = text_bytes(batch.column(column))
         at = 0
         while at < batch.num_rows:
-            upto = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1)
+            upto = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, side="right")) - 1)
             yield batch.slice(at, upto - at)
             at = upto
