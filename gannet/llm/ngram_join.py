@@ -227,7 +227,8 @@ def tree_links(ids: list[int], grams: list[list[int]], sizes: list[int], labels:
                percent: int) -> list[tuple[int, int]]:
     """Links that connect the given sets as far as links between probes and all sets can.
 
-    Sets with the same label count as connected already.
+    Sets with the same label count as connected already.  All sets that are no
+    probes have one label.
     """
     parent = {x: x for x in {*labels}}
 
@@ -247,9 +248,12 @@ def tree_links(ids: list[int], grams: list[list[int]], sizes: list[int], labels:
     for i in turns[:ANCHORS]:
         visit(i)
     # Two sets that are both connected to this one need no comparison with each other.
-    roots = [find(x) for x in labels]
-    common = max({*roots}, key=roots.count) if len(roots) < 50 else int(np.unique(roots)[np.argmax(
-        np.unique(roots, return_counts=True)[1])])
+    # Sets that do not probe must be part of it: only the others can find links to them.
+    if all(probes):
+        roots, times = np.unique([find(x) for x in labels], return_counts=True)
+        common = int(roots[np.argmax(times)])
+    else:
+        common = labels[probes.index(False)]
     for i in turns[ANCHORS:]:
         if find(labels[i]) != find(common):
             visit(i)

@@ -76,6 +76,25 @@ def test_near_duplicates_match_all_pairs(docs, monkeypatch, block):
     assert got == brute_groups(varied_texts())
 
 
+def test_a_bridge_joins_two_families_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "SETS_PER_BLOCK", 10)
+    # Made-up texts: the shared beginning alone is near every text of the smaller family, but only near one of the larger.
+    shared, tails = [f"s{i}" for i in range(160)], [[f"{x}{i}" for i in range(30)] for x in "ab"]
+    large = [shared[:k + 10] + [f"x{k}"] + shared[k + 11:] + tails[0] for k in range(90)]
+    small = [shared + tails[1] + [f"y{k}"] for k in range(60)]
+    texts = [" ".join(t) for t in [*large, *small, shared, shared + tails[0]]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.component_id for r in ngram_join.near_duplicates(docs).collect()} == {0}
+    assert {group for _, group in brute_groups(texts).values()} == {0}
+
+
+def test_probes_are_compared_with_all_sets_that_do_not_probe():
+    # The last of many connected probes is the only one near the set that does not probe.
+    grams = [[k * 10 + i for i in range(10)] for k in range(20)] + [[*range(900, 910)]] * 2
+    links = ngram_join.tree_links([*range(22)], grams, [10] * 22, [0] * 21 + [1], [True] * 21 + [False], 80)
+    assert links == [(20, 21)]
+
+
 def test_one_document_of_each_group_stays(docs):
     groups = brute_groups(varied_texts())
     kept = {r.doc_id for r in ngram_join.drop_near_duplicates(docs).collect()}
