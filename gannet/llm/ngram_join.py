@@ -17,7 +17,8 @@ The work narrows in steps, each of which keeps every link:
 
 Groups of any size are split into blocks.  A few anchor sets visit every block,
 which ties large groups of near copies together; only sets that are still
-apart from the largest part of their group are then compared across blocks.
+apart from the largest part of their group are then compared across blocks,
+two blocks at a time.
 
 N-grams and sets are known by 64-bit hashes.
 """
@@ -302,7 +303,7 @@ def set_links(sets: DataFrame, percent: int) -> DataFrame:
     links = stored(_links(first.withColumns({"unit": unit, "label": F.col("set_id"), "probe": F.lit(True)}), percent),
                    "set-links")
 
-    # What is still apart in split groups visits all blocks; everything else is compared already.
+    # What is still apart in split groups is compared across blocks; everything else is compared already.
     split = member.where("blocks > 1")
     if split.isEmpty():
         return links
@@ -310,11 +311,20 @@ def set_links(sets: DataFrame, percent: int) -> DataFrame:
     split = stored(split.join(parts, split["set_id"] == parts["node"], "left")
                    .withColumn("label", F.coalesce("label", "set_id")).drop("node"), "split-groups")
     largest = stored(split.groupBy("group", "label").count().groupBy("group").agg(
-        F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
+        F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("parts"),
+        F.ceil(F.max("count") / SETS_PER_BLOCK).alias("main_blocks"),
+        F.ceil((F.sum("count") - F.max("count")) / SETS_PER_BLOCK).alias("probe_blocks")).where("parts > 1")
         .drop("parts"), "main-parts")
-    second = (split.join(largest, "group").withColumn("probe", F.col("label") != F.col("main"))
-              .withColumn("visits", F.explode(F.when(F.col("probe"), everywhere).otherwise(F.array("block")))))
-    return links.union(stored(_links(second.withColumn("unit", unit), percent), "set-links"))
+    # Blocks of probes come first, those of the largest part after them.  Two blocks meet if one holds probes.
+    probe, own = F.col("label") != F.col("main"), F.col("block")
+    others = F.when(probe, F.sequence(F.lit(0).cast("long"), F.col("probe_blocks") + F.col("main_blocks") - 1)).otherwise(
+        F.sequence(F.lit(0).cast("long"), F.col("probe_blocks") - 1))
+    second = (split.join(largest, "group").withColumn("probe", probe)
+              .withColumn("block", F.when(probe, F.pmod(F.xxhash64("set_id"), F.col("probe_blocks"))).otherwise(
+                  F.col("probe_blocks") + F.pmod(F.xxhash64("set_id"), F.col("main_blocks"))))
+              .withColumn("other", F.explode(others)).where(own != F.col("other"))
+              .withColumn("unit", F.xxhash64("group", F.least(own, "other"), F.greatest(own, "other"))))
+    return links.union(stored(_links(second, percent), "set-links"))
 
 
 def labelled_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:

@@ -95,6 +95,23 @@ def test_probes_are_compared_with_all_sets_that_do_not_probe():
     assert links == [(20, 21)]
 
 
+def test_no_task_holds_a_whole_group_of_small_families(spark, monkeypatch):
+    # Made-up texts: each family shares one half with the family before and one with the next.
+    monkeypatch.setattr(ngram_join, "SETS_PER_BLOCK", 10)
+    texts = [" ".join(words(k, 60, 5000) + words(k + 1, 60, 5000) + [end] * 2) for k in range(60) for end in "xy"]
+    held, links = [], ngram_join._links
+
+    def watched(units, percent):
+        held.append(max(r["count"] for r in units.groupBy("unit").count().collect()))
+        return links(units, percent)
+
+    monkeypatch.setattr(ngram_join, "_links", watched)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicates(docs).collect()}
+    assert got == brute_groups(texts)
+    assert len(held) == 2 and max(held) < 50
+
+
 def test_one_document_of_each_group_stays(docs):
     groups = brute_groups(varied_texts())
     kept = {r.doc_id for r in ngram_join.drop_near_duplicates(docs).collect()}
