@@ -1,13 +1,15 @@
 """Remove passages of several lines that the corpus holds more than once.
 
 Line hashes are combined by a rolling hash over two neighbouring lines.  A
-boundary lies where that rolling hash occurs only once in the corpus (a
-repeated stretch begins or ends there), where it is a multiple of
+boundary lies where that rolling hash occurs less often in the corpus than one
+of the two lines (some copies of a passage begin or end there, so that all are
+cut there), where it is a multiple of
 ``boundary_every`` (so that long stretches are cut alike wherever they begin),
 and around every line that is a whole passage by itself.
 Both depend on the lines around a boundary alone, so text inserted before a
 passage does not shift its chunks.  Chunks found again are compared by their
-text, and all but the first occurrence are removed.
+text, and all but the first occurrence are removed, unless they stand alone as
+short pieces: a common line stays inside the first copy of a passage.
 """
 
 from __future__ import annotations
@@ -36,19 +38,20 @@ def repeated_chunks(docs: DataFrame, min_words: int = 50, boundary_every: int =
                      .alias("pair")))).alias("at", "_x"))
              .select("doc_id", "_text_hash", "at", "_x.*"))
     repeated = stored(lines.select(F.explode(F.array("own", "pair")).alias("_key"))
-                      .where("_key is not null").groupBy("_key").count().where("count > 1").select("_key"), "repeated-lines")
+                      .where("_key is not null").groupBy("_key").agg(F.count("*").alias("_times")).where("_times > 1"), "repeated-lines")
 
     # Lines that surely occur once leave before their text is shuffled.
     bits = stored(key_bits(repeated, "_key"), "repeated-bits")
     lines = flag_known(lines, "own", bits, "_again").where("_again").drop("_again")
-    again = lines.join(repeated, lines["own"] == repeated["_key"], "left_semi")
-    pairs = repeated.withColumnRenamed("_key", "_pair")
+    again = lines.join(repeated, lines["own"] == repeated["_key"]).drop("_key")
+    pairs = repeated.withColumnsRenamed({"_key": "_pair", "_times": "_pair_times"})
     again = again.join(pairs, again["pair"] == pairs["_pair"], "left")
 
     # A new chunk begins unless the line before is repeated too, together with this one.
     document = Window.partitionBy("doc_id", "_text_hash").orderBy("at")
     joined = (F.lag("at").over(document) == F.col("at") - 1) & F.lag(F.col("_pair").isNotNull()).over(document)
     cut = ((F.pmod(F.lag("pair").over(document), F.lit(boundary_every)) == 0)
+           | (F.lag("_pair_times").over(document) < F.greatest("_times", F.lag("_times").over(document)))
            | (F.greatest("words", F.lag("words").over(document)) >= min_words))
     marked = (again.withColumn("words", word_count("line"))
               .repartition("doc_id", "_text_hash").dropDuplicates(["doc_id", "_text_hash", "at"])
@@ -68,9 +71,16 @@ def repeated_chunks(docs: DataFrame, min_words: int = 50, boundary_every: int =
     first = stored(chunks.groupBy("chunk").agg(F.min(place).alias("_first"), F.count("*").alias("_n"))
                    .where("_n > 1").select(F.col("chunk").alias("_same"), "_first"), "first-chunks")
     # Equality of the text itself, not of a hash, decides.
-    return (chunks.join(first, chunks["chunk"] == first["_same"])
-            .where(~place.eqNullSafe(F.col("_first")))
-            .select("doc_id", "_text_hash", "first_line", "n_lines", "n_words"))
+    found = (chunks.join(first, chunks["chunk"] == first["_same"])
+             .where(~place.eqNullSafe(F.col("_first")))
+             .select("doc_id", "_text_hash", "first_line", "n_lines", "n_words"))
+    in_order = Window.partitionBy("doc_id", "_text_hash").orderBy("first_line")
+    follows = F.lag(F.col("first_line") + F.col("n_lines")).over(in_order) == F.col("first_line")
+    stretch = Window.partitionBy("doc_id", "_text_hash", "_stretch")
+    return (found.withColumn("_begins", F.when(follows, 0).otherwise(1))
+            .withColumn("_stretch", F.sum("_begins").over(in_order))
+            .withColumn("_stretch_words", F.sum("n_words").over(stretch))
+            .where(F.col("_stretch_words") >= min_words).drop("_begins", "_stretch", "_stretch_words"))
 
 
 def remove_repeated_chunks(docs: DataFrame, min_words: int = 50, boundary_every: int = 2) -> DataFrame:

@@ -139,6 +139,27 @@ def test_repeated_passage_goes_but_first_and_short_lines_stay(spark, empty):
     assert remove_repeated_chunks(empty).count() == 0
 
 
+def test_passage_goes_whatever_stands_around_its_copies(spark):
+    # Made-up passages of two long lines: two copies have the same neighbours, the third has others.
+    rows, left = [], {}
+    for k in range(0, 120, 6):
+        passage = "\n".join(" ".join(words(1000 + k + i, 30, 5000)) for i in range(2))
+        rows += [(k, f"before {k}\n{passage}\nafter {k}"), (k + 1, f"before {k}\n{passage}\nafter {k}"), (k + 2, f"else {k}\n{passage}\nend {k}")]
+        left[k + 2] = f"else {k}\nend {k}"
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in remove_repeated_chunks(docs).collect()}
+    assert {k: got[k] for k in left} == left
+    assert all(got[k] == text for k, text in rows if k % 6 == 0)
+
+
+def test_common_line_stays_in_the_first_copy_of_a_passage(spark):
+    one, two, three, four = (" ".join(words(2000 + k, 40, 5000)) for k in range(4))
+    texts = [f"{one}\nmore\n{two}"] * 2 + [f"{three}\nmore\n{four}"] * 2
+    docs = spark.createDataFrame([(k, f"{t}\nown {k}") for k, t in enumerate(texts)], "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in remove_repeated_chunks(docs).collect()}
+    assert got == {0: f"{texts[0]}\nown 0", 1: "own 1", 2: f"{texts[2]}\nown 2", 3: "own 3"}
+
+
 def test_benchmark_windows(spark, empty):
     item = words(3, 14)
     rows = [(1, " ".join(["x"] * 5 + item[2:13] + ["y"])), (2, " ".join(item[:9])), (3, "A, short-ITEM!"), (4, None), (5, "")]
