@@ -1,8 +1,9 @@
 """Quality rules: counts of a text's defects and its n-gram perplexity.
 
 A modified Kneser-Ney model of the bytes inside words is counted by Spark for
-every language.  Text in an unusual spelling (symbols, shouting, another
-language) has a high perplexity, text that repeats a few words a low one.
+every language, from texts without defects, so that it does not learn the
+spelling it should find unusual.  Text in an unusual spelling (symbols, shouting, another
+language) has a high perplexity a word, text that repeats a few words a low one.
 Each language has its own upper and lower bound, and documents outside are
 rejected.
 """
@@ -23,6 +24,7 @@ from gannet.llm.words import SPACED, Words, mix, read_words, slices, span_hashes
 
 ORDER = 4  # bytes of an n-gram
 SYMBOLS = list(b"#*$%&|<>")
+MAX_SYMBOLS = 10  # per 100 words of a text that the model learns from
 
 
 class NgramModel(NamedTuple):
@@ -39,22 +41,32 @@ def _key(language: np.ndarray, order: int, code: np.ndarray) -> np.ndarray:
     return mix((language.astype(np.uint64) << np.uint64(40)) | (np.uint64(order) << np.uint64(36)) | code)
 
 
-def _distinct_words(words: Words, language: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (language, word) pairs: where each first stands, how often it occurs, and which pair each word is."""
+def _distinct_words(words: Words, language: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (language, word) pairs: where each first stands, and which pair each word is."""
     pair = mix(words.hash + language[words.text_of_word()].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    _, first, at, times = np.unique(pair, return_index=True, return_inverse=True, return_counts=True)
-    return first, times, at
+    _, first, at = np.unique(pair, return_index=True, return_inverse=True)
+    return first, at
 
 
-def count_grams(docs: DataFrame) -> DataFrame:
-    """Byte n-grams inside the words of each language: lang, code, n."""
+def _plain(found: dict[str, np.ndarray], min_words: int, max_repeated: int) -> np.ndarray:
+    """True for the texts that the model may learn from: long enough, with few repetitions and symbols."""
+    n = found["n_words"]
+    return ((n >= min_words) & (100 * found["n_repeat_words"] <= max_repeated * n) & (found["n_dup_lines"] == 0)
+            & (100 * found["n_symbols"] <= MAX_SYMBOLS * n))
+
+
+def count_grams(docs: DataFrame, min_words: int, max_repeated: int) -> DataFrame:
+    """Byte n-grams inside the words of each language, in texts without defects: lang, code, n."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             names = batch.column("lang").dictionary_encode()
             language = names.indices.to_numpy(zero_copy_only=False)
             words = read_words(batch.column("text"), SPACED, fold_case=False)
-            first, times, _ = _distinct_words(words, language)
+            first, at = _distinct_words(words, language)
+            plain = _plain(_defects(words), min_words, max_repeated)
+            times = np.bincount(at, plain[words.text_of_word()], len(first))
+            first, times = first[times > 0], times[times > 0]
             word, code = word_grams(words.data, words.start[first], words.end[first], ORDER)
             codes, at = np.unique((language[words.text_of_word()[first]][word].astype(np.uint64) << np.uint64(32)) | code,
                                   return_inverse=True)
@@ -113,7 +125,9 @@ def kneser_ney(counts: DataFrame) -> NgramModel:
 
 
 def _look_up(hashes: np.ndarray, values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(hashes, keys), max(len(hashes) - 1, 0))
+    if not len(hashes):
+        return np.zeros(len(keys), bool), np.zeros(len(keys))
+    at = np.minimum(np.searchsorted(hashes, keys), len(hashes) - 1)
     return hashes[at] == keys, values[at]
 
 
@@ -165,7 +179,7 @@ def _defects(words: Words) -> dict[str, np.ndarray]:
 
 
 def measure(docs: DataFrame, model: NgramModel) -> DataFrame:
-    """doc_id, lang, the defect counts, and bits (mean code length of a byte; the logarithm of the perplexity)."""
+    """doc_id, lang, the defect counts, and bits (mean code length of a word; the logarithm of the perplexity)."""
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,17 +187,16 @@ def measure(docs: DataFrame, model: NgramModel) -> DataFrame:
         for batch in slices(batches):
             language = np.array([numbers.get(x, len(numbers)) for x in batch.column("lang").to_pylist()], np.int64)
             words = read_words(batch.column("text"), SPACED, fold_case=False)
-            first, _, at = _distinct_words(words, language)
+            first, at = _distinct_words(words, language)
             word, code = word_grams(words.data, words.start[first], words.end[first], ORDER)
             log_p = log_probability(model, language[words.text_of_word()[first]][word], code)
-            spelled, size = np.bincount(word, log_p, minlength=len(first)), np.bincount(word, minlength=len(first))
+            spelled = np.bincount(word, log_p, minlength=len(first))
             text = words.text_of_word()
             total = np.bincount(text, spelled[at], minlength=batch.num_rows)
-            n = np.bincount(text, size[at], minlength=batch.num_rows)
             found = _defects(words)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("lang"), *[pa.array(found[x].astype(np.int64)) for x in names],
-                 pa.array(-total / np.maximum(n, 1) / np.log(2))], ["doc_id", "lang", *names, "bits"])
+                 pa.array(-total / np.maximum(found["n_words"], 1) / np.log(2))], ["doc_id", "lang", *names, "bits"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("lang", F.lit("")).alias("lang"),
                        "text").mapInArrow(read, "doc_id bigint, lang string, " + "".join(f"{x} bigint, " for x in names) + "bits double")
@@ -199,7 +212,7 @@ def judge_documents(docs: DataFrame, min_words: int = 50, max_repeated: int = 50
     quartiles outside of these, taken over the texts that pass the base rules.
     Adds bits, lower, upper and kept.  A missing text has no words and fails.
     """
-    measured = stored(measure(docs, kneser_ney(count_grams(docs))).withColumn(
+    measured = stored(measure(docs, kneser_ney(count_grams(docs, min_words, max_repeated))).withColumn(
         "base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))),
         "text-measures")
     quartiles = F.percentile_approx("bits", [0.25, 0.75], 10_000)

@@ -208,6 +208,17 @@ def test_rules_reject_repetition_and_keep_plain_text(spark):
     assert (got[22].n_words, got[22].word_chars, got[22].n_symbols, got[22].n_dup_lines, got[22].n_repeat_words) == (5, 9, 4, 1, 0)
 
 
+def test_perplexity_alone_rejects_symbols_and_shouting(spark):
+    # Made-up junk that the base rules pass.
+    rows = [(i, " ".join(words(i, 300, 5000)), "en", "a", 1) for i in range(40)]
+    rows += [(100 + i, " ".join(w + "***" for w in words(i, 300, 5000)), "en", "a", 1) for i in range(4)]
+    rows += [(200 + i, " ".join(w.upper() + "!!" for w in words(i, 300, 5000)), "en", "a", 1) for i in range(4)]
+    got = judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert not any(r.base_failed for r in got)
+    assert {r.doc_id: r.kept for r in got} == {row[0]: row[0] < 100 for row in rows}
+    assert judge_documents(spark.createDataFrame(rows[40:44], SCHEMA)).count() == 4
+
+
 def test_quality_is_learned_without_labels(spark, empty):
     # Made-up junk: every word carries symbols, or the text shouts.
     rows = [(i, " ".join(words(i, 200, 5000)), None, None, 1) for i in range(60)]
