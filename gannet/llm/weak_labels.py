@@ -133,7 +133,9 @@ def score_quality(docs: DataFrame, seed: int = 5) -> DataFrame:
                  pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]),
                                           pa.array(found.ravel()))], ["doc_id", "draw", "pattern"])
 
-    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.lit(seed), "text").alias("draw"), "text")
+    # Copies of a text are drawn one by one, so that a frequent text does not come whole.
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
+                        "text")
     counted = keyed.mapInArrow(label, schema).groupBy("pattern").count().toPandas()
     if counted.empty:
         return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(0).cast("long").alias("n_votes"),

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from gannet.llm import ngram_join
+from gannet.llm import ngram_join, weak_labels
 from gannet.llm.context_tree import score_texts
 from gannet.llm.decontamination import benchmark_hits, drop_contaminated
 from gannet.llm.language import SuffixAutomaton, learn_languages, predict_language
@@ -228,6 +228,15 @@ def test_quality_is_learned_without_labels(spark, empty):
     assert score_quality(empty).count() == 0
 
 
+def test_copies_of_one_text_do_not_fill_the_sample(spark, monkeypatch):
+    sizes, fit = [], weak_labels.fit_scorer
+    monkeypatch.setattr(weak_labels, "SAMPLE_DOCUMENTS", 50)
+    monkeypatch.setattr(weak_labels, "fit_scorer", lambda *a: sizes.append(len(a[3])) or fit(*a))
+    text = " ".join(words(1, 60))
+    assert score_quality(spark.createDataFrame([(i, text) for i in range(600)], "doc_id bigint, text string")).count() == 600
+    assert 20 < sizes[0] < 100
+
+
 def test_tokens_add_up(spark):
     rows = [(1, "Some words,\nand a second line\n\n\nend"), (2, ""), (3, None), (4, "é ü 漢字")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
