@@ -9,14 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gannet.llm.alignment import add_link_strength, align_tokens
 from gannet.llm.common import read_documents
 from gannet.llm.context_tree import score_texts
 from gannet.llm.decontamination import benchmark_hits
+from gannet.llm.hard_negatives import mine_negatives
 from gannet.llm.language import held_out, learn_languages, predict_language
 from gannet.llm.lines import remove_repeated_chunks
 from gannet.llm.mixing import mix_sources
 from gannet.llm.ngram_join import near_duplicates
 from gannet.llm.perplexity import judge_documents
+from gannet.llm.segment_search import nearest
 from gannet.llm.token_counts import count_tokens, vocabulary_file
 from gannet.llm.weak_labels import score_quality
 
@@ -84,3 +87,34 @@ def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every text under a context tree, learned outside the held-out seventh, and a baseline."""
     docs = read_documents(spark, tables_dir).withColumn("trains", ~held_out(F.col("doc_id"), LIKELIHOOD_FOLDS, 2))
     return score_texts(docs).withColumn("held_out", ~F.col("trains")).drop("trains")
+
+
+def whole_number_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``embeddings`` table with every component times 256 and rounded down, so that scores are exact."""
+    components = F.transform("embedding", lambda x: F.when(
+        F.abs(x) < float("inf"), F.floor(x.cast("double") * 256).cast("double")))
+    return (spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+            .select("vec_id", "label", components.alias("vector")))
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector, where every seventh carries a wrong label."""
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    mined = mine_negatives(whole_number_vectors(spark, tables_dir).withColumn("label", noisy), F.col("vec_id") % 50 == 0)
+    return mined.select("anchor_id", "positive_id", "rank", "negative_id", F.col("positive_score").cast("long").alias(
+        "positive_score"), F.col("negative_score").cast("long").alias("negative_score"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    found = nearest(whole_number_vectors(spark, tables_dir), F.col("vec_id") % 50 == 0, 5)
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a sentence-piece vocabulary cut every text, and how well their tokens correspond."""
+    aligned = align_tokens(read_documents(spark, tables_dir), vocabulary_file(name="byte_bpe_50k.json"),
+                           vocabulary_file(name="piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return add_link_strength(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
