@@ -32,6 +32,8 @@ from gannet.sources.sinks import write_parquet
 from gannet.sources.tables import Tables
 
 DELIVERED = "delivered"
+# Statuses of orders on their way.
+OPEN_STATUSES = ["created", "approved", "processing", "invoiced", "shipped"]
 MULTI = "MULTI"
 
 FEATURE_COLUMNS = [
@@ -171,12 +173,21 @@ def delivered_pairs(orders: DataFrame, items: DataFrame, ready: bool = False) ->
     return it.select("order_id", "seller_id").distinct().join(d, "order_id", "inner")
 
 
-def seller_prior_late_rate(orders: DataFrame, items: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
-    """Per delivered pair: the seller's earlier delivered pairs and their late share (0.0 if none)."""
+def seller_prior_late_rate(orders: DataFrame, items: DataFrame, pairs: DataFrame | None = None,
+                           past: DataFrame | None = None) -> DataFrame:
+    """Per delivered pair: the seller's earlier delivered pairs and their late share (0.0 if none).
+
+    With ``past``, pairs whose outcome is known, only these are counted, and
+    ``pairs`` (none of them in ``past``) see nothing of one another.
+    """
     pairs = delivered_pairs(orders, items) if pairs is None else pairs
-    hist = prior_aggregates(pairs, by=["seller_id"], order=["order_purchase_timestamp", "order_id"],
+    line = pairs.withColumn("_asks", F.lit(True)).withColumn("_counts", F.lit(past is None))
+    if past is not None:
+        line = line.unionByName(past.withColumn("_asks", F.lit(False)).withColumn("_counts", F.lit(True)))
+    counted = F.col("_counts").cast("bigint")
+    hist = prior_aggregates(line, by=["seller_id"], order=["order_purchase_timestamp", "order_id"],
                             bucket=history_bucket("order_purchase_timestamp"),
-                            sums={"prior_orders": F.lit(1).cast("bigint"), "_late": F.col(LABEL).cast("bigint")})
+                            sums={"prior_orders": counted, "_late": counted * F.col(LABEL)}).where("_asks")
     return hist.select("order_id", "seller_id", F.col("prior_orders").cast("bigint").alias("prior_orders"),
                        safe_ratio("_late", "prior_orders").alias("seller_delay_rate_hist"))
 
@@ -247,10 +258,13 @@ def seller_review_asof(orders: DataFrame, items: DataFrame, reviews: DataFrame,
 
 
 def order_seller_history(orders: DataFrame, items: DataFrame, reviews: DataFrame,
-                         ready: bool = False) -> DataFrame:
-    """Per delivered order with items: unweighted mean over its sellers of the three history features."""
+                         ready: bool = False, past: DataFrame | None = None) -> DataFrame:
+    """Per delivered order with items: unweighted mean over its sellers of the three history features.
+
+    ``past``: other orders, delivered, that make up the sellers' history in place of ``orders``.
+    """
     pairs = delivered_pairs(orders, items, ready)
-    late = seller_prior_late_rate(orders, items, pairs)
+    late = seller_prior_late_rate(orders, items, pairs, None if past is None else delivered_pairs(past, items, ready))
     asof = seller_review_asof(orders, items, reviews, pairs, ready)
     return (late.join(asof, ["order_id", "seller_id"], "inner").groupBy("order_id")
             .agg(F.avg("seller_delay_rate_hist").alias("seller_delay_rate_hist"),
@@ -261,12 +275,17 @@ def order_seller_history(orders: DataFrame, items: DataFrame, reviews: DataFrame
 # --------------------------------------------------------------------------- the order table
 
 def order_features(orders: DataFrame, items: DataFrame, reviews: DataFrame, customers: DataFrame,
-                   sellers: DataFrame, products: DataFrame, geo: DataFrame, ready: bool = False) -> DataFrame:
+                   sellers: DataFrame, products: DataFrame, geo: DataFrame, ready: bool = False,
+                   past: DataFrame | None = None) -> DataFrame:
     """One row per delivered order with the 24 feature and label columns.
 
     Orders without items keep their row with null basket and history
     columns and seller state ``MULTI``.  With ``ready`` the orders are
     already the distinct delivered orders and the items distinct.
+
+    To describe orders that are not delivered yet, pass them as ready and the
+    delivered ones as ``past``: each row is then what it would be if this order
+    alone were delivered too.  Its label means nothing.
     """
     # Every part takes the same de-duplicated orders and items.
     if not ready:
@@ -279,7 +298,7 @@ def order_features(orders: DataFrame, items: DataFrame, reviews: DataFrame, cust
         (F.col("avg_product_length_cm") * F.col("avg_product_height_cm") * F.col("avg_product_width_cm"))
         .alias("avg_product_volume_cm3"), "product_category_mode")
     places = order_places(orders, items, customers, sellers, geo, ready=True)
-    history = order_seller_history(orders, items, reviews, ready=True)
+    history = order_seller_history(orders, items, reviews, ready=True, past=past)
     return (outcomes.join(basket, "order_id", "left").join(places, "order_id", "left")
             .join(history, "order_id", "left").select(*FEATURE_COLUMNS))
 
@@ -451,6 +470,23 @@ def order_features_from(t: Tables) -> DataFrame:
                           t.geolocation)
 
 
+def open_order_features(spark: SparkSession, t: Tables) -> DataFrame:
+    """The features of every order still on its way, without the label that it can't have yet."""
+    orders, items = _stored_inputs(spark, distinct_orders(t.shop_orders.where(
+        F.col("order_status").isin(DELIVERED, *OPEN_STATUSES))), distinct_items(t.order_items))
+    is_open = F.col("order_status") != DELIVERED
+    return order_features(orders.where(is_open), items, t.order_reviews, t.customers, t.sellers, t.products,
+                          t.geolocation, ready=True, past=orders.where(~is_open)).drop(LABEL)
+
+
+def _stored_inputs(spark: SparkSession, orders: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    root = work_root(spark)
+    paths = fresh_path(root, "feature-orders"), fresh_path(root, "distinct-items")
+    write_parquet(orders, paths[0])
+    write_parquet(items, paths[1])
+    return spark.read.parquet(paths[0]), spark.read.parquet(paths[1])
+
+
 def order_features_stored_inputs(spark: SparkSession, t: Tables) -> DataFrame:
     """``order_features`` over de-duplicated orders and items written once under the work folder.
 
@@ -461,12 +497,8 @@ def order_features_stored_inputs(spark: SparkSession, t: Tables) -> DataFrame:
     instead of a fresh scan and de-duplicating shuffle of the raw input, and
     cuts the lineage.
     """
-    root = work_root(spark)
-    paths = {"orders": fresh_path(root, "delivered-orders"), "items": fresh_path(root, "distinct-items")}
-    write_parquet(delivered_orders(t.shop_orders), paths["orders"])
-    write_parquet(distinct_items(t.order_items), paths["items"])
-    return order_features(spark.read.parquet(paths["orders"]), spark.read.parquet(paths["items"]),
-                          t.order_reviews, t.customers, t.sellers, t.products, t.geolocation, ready=True)
+    orders, items = _stored_inputs(spark, delivered_orders(t.shop_orders), distinct_items(t.order_items))
+    return order_features(orders, items, t.order_reviews, t.customers, t.sellers, t.products, t.geolocation, ready=True)
 
 
 def zip_centroids_job(spark: SparkSession, tables_dir: str) -> DataFrame:

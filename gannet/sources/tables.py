@@ -9,13 +9,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gannet.functions.calendar import parse_date, parse_timestamp
+from gannet.functions.numeric import to_flag
+
 L, I, D, S, B = T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType(), T.BooleanType()
 DATE, TS = T.DateType(), T.TimestampNTZType()
 
+# Text that stands for a missing value in CSV files.
+MISSING = ("", "NA", "NaN")
+
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
@@ -74,27 +80,40 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              name: str | None = None, line_sep: str | None = None) -> DataFrame:
     """Header CSV to a typed table.
 
+    Fields may be quoted, with quotes inside them doubled, and then hold
+    commas, quotes, backslashes and line breaks, which are returned as written.
+    A record may thus span lines, so each file is read by one task: split a
+    large export into many files.
+
     Header names are trimmed (and a leading byte-order mark dropped), then
     matched to the schema (``schema``, or the declared schema of table
-    ``name``) by name; columns the schema lacks are dropped.  ``NA`` and empty
-    fields are missing values.  Values are cast under the session's ANSI
-    rules, so text that is not a valid number or date is an error.
+    ``name``) by name; columns the schema lacks are dropped.  Empty fields,
+    ``NA`` and ``NaN`` are missing values.  A time that can't be read becomes
+    null and its row stays; text that is not a valid number or date is an error.
     ``line_sep`` reads files with unusual line ends (for example ``"\\r"``).
     """
     if schema is None and name is not None:
         schema = SCHEMAS[name]
-    reader = spark.read.option("header", True).option("encoding", "UTF-8")
+    reader = (spark.read.option("header", True).option("encoding", "UTF-8").option("multiLine", True)
+              .option("quote", '"').option("escape", '"'))
     if line_sep is not None:
         reader = reader.option("lineSep", line_sep)
     raw = reader.csv(path)
     raw = raw.toDF(*[c.replace("\ufeff", "").strip() for c in raw.columns])
     if schema is None:
         return raw
-
-    def value(c: str) -> F.Column:
-        return F.when(F.col(c).isin("NA", ""), F.lit(None)).otherwise(F.col(c))
-
-    return raw.select(*[value(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return raw.select(*[_typed(c.name, c.dataType).alias(c.name) for c in schema.fields])
+
+
+def _typed(name: str, dtype: T.DataType) -> Column:
+    text = F.when(~F.col(name).isin(*MISSING), F.col(name))
+    if isinstance(dtype, T.TimestampNTZType):
+        return parse_timestamp(text)
+    if isinstance(dtype, T.DateType):
+        return parse_date(text)
+    if isinstance(dtype, T.BooleanType):
+        return to_flag(text)
+    return text.cast(dtype)
 
 
 class Tables:

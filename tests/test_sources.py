@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 from gannet.operators.quality import feature_columns
@@ -28,3 +29,22 @@ def test_feature_columns_split_by_type(spark, sf001):
     numeric, categorical = feature_columns(feats, ["order_id", "order_purchase_timestamp", LABEL])
     assert sorted(numeric) == sorted(NUMERIC_FEATURES)
     assert sorted(categorical) == sorted(CATEGORICAL_FEATURES)
+
+
+def test_read_csv_returns_quoted_text_as_written_and_bad_times_as_null(spark):
+    folder = _local(fresh_path(work_root(spark), "csv-quoted"))
+    os.makedirs(folder)
+    # Made-up reviews: line breaks, quotes, commas, backslashes and padding inside quoted text.
+    texts = ['a "quoted", text', "two\r\nlines\rand\nmore", "back\\slash\\", "  padded  ", '\\"', "é 🙂", "#x", "'"]
+    header = ("review_id,order_id,review_score,review_comment_title,review_comment_message,review_creation_date,"
+              "review_answer_timestamp,extra\n")
+    with open(os.path.join(folder, "reviews.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write(header)
+        for i, text in enumerate(texts):
+            f.write(f'"r{i}","o",5,NA,"{text.replace(chr(34), chr(34) * 2)}","2021-13-45","2021-02-03 04:05:06.000007",x\n')
+        f.write('"last",,NaN,"","NaN",unknown,,\n')
+    rows = {r.review_id: r for r in read_csv(spark, folder, name="order_reviews").collect()}
+    assert [rows[f"r{i}"].review_comment_message for i in range(len(texts))] == texts
+    assert all(r.review_comment_title is None and r.review_creation_date is None for r in rows.values())
+    assert rows["r0"].review_answer_timestamp == dt.datetime(2021, 2, 3, 4, 5, 6, 7) and rows["r0"].review_score == 5
+    assert set(rows["last"][1:]) == {None}
