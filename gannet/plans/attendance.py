@@ -14,21 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gannet.operators.ranking import global_positions
+from gannet.session import fresh_path, work_root
 from gannet.sources.sinks import write_csv, write_parquet
 from gannet.sources.tables import Tables
 
 VALID_LOG_TYPES = ("IN", "OUT")
 
 
-def registration_decisions(signups: DataFrame, registered_emails: DataFrame | None = None) -> DataFrame:
+def registration_decisions(signups: DataFrame, registered_emails: DataFrame | None = None,
+                           high_water_mark: int | None = None) -> DataFrame:
     """One row per submission: ``signup_id, accepted, reason`` (reason null when accepted).
 
     Reasons in order of checking: ``missing_name``, ``missing_email``,
+    ``stale_id`` (at or below ``high_water_mark``, the largest id ever issued),
     ``duplicate_email`` (an earlier accepted submission, or an existing
-    registry entry, has exactly this email).  A grouped minimum per email
-    decides the winner, so later batches never change earlier outcomes.
+    registry entry, has exactly this email).  A grouped minimum per email over
+    the submissions that could be accepted decides the winner, so later batches
+    never change earlier outcomes.
     """
-    valid = signups.where(F.col("name").isNotNull() & F.col("email").isNotNull())
+    stale = F.lit(False) if high_water_mark is None else F.col("signup_id") <= high_water_mark
+    valid = signups.where(F.col("name").isNotNull() & F.col("email").isNotNull() & ~stale)
     winners = valid.groupBy("email").agg(F.min("signup_id").alias("_winner"))
     if registered_emails is not None:
         taken = registered_emails.select("email").distinct().withColumn("_taken", F.lit(True))
@@ -38,6 +43,7 @@ def registration_decisions(signups: DataFrame, registered_emails: DataFrame | No
     joined = signups.join(winners, "email", "left")
     reason = (F.when(F.col("name").isNull(), "missing_name")
               .when(F.col("email").isNull(), "missing_email")
+              .when(stale, "stale_id")
               .when(F.coalesce(F.col("_taken"), F.lit(False)) | (F.col("signup_id") != F.col("_winner")),
                     "duplicate_email"))
     return joined.select("signup_id", reason.isNull().alias("accepted"), reason.alias("reason"),
@@ -53,11 +59,7 @@ def register_users(signups: DataFrame, existing_users: DataFrame | None = None,
     registry's id high-water mark are rejected as ``stale_id``, so deleted
     ids are never reissued.
     """
-    d = registration_decisions(signups, existing_users)
-    if high_water_mark is not None:
-        stale = F.col("signup_id") <= F.lit(high_water_mark)
-        d = (d.withColumn("reason", F.when(F.col("accepted") & stale, "stale_id").otherwise(F.col("reason")))
-             .withColumn("accepted", F.col("reason").isNull()))
+    d = registration_decisions(signups, existing_users, high_water_mark)
     users = d.where("accepted").select(F.col("signup_id").alias("id"), "name", "email",
                                        F.col("submitted_at").alias("created_at"))
     quarantine = d.where(~F.col("accepted")).select("signup_id", "name", "email", "submitted_at", "reason")
@@ -69,11 +71,16 @@ def registered_users(signups: DataFrame) -> DataFrame:
     return register_users(signups)[1]
 
 
+def valid_log_type(log_type: str) -> F.Column:
+    """Whether a log type is null or exactly ``IN`` or ``OUT``."""
+    return F.col(log_type).isNull() | F.col(log_type).isin(*VALID_LOG_TYPES)
+
+
 def validate_logs(logs: DataFrame, batch_time=None) -> DataFrame:
     """One row per distinct log id with ``accepted``; accepted rows without a time get the batch time."""
     when = batch_time if batch_time is not None else F.localtimestamp()
     distinct = logs.dropDuplicates(["id"])
-    ok = F.col("log_type").isNull() | F.col("log_type").isin(*VALID_LOG_TYPES)
+    ok = valid_log_type("log_type")
     return distinct.select(
         "id", "user_id", "log_type",
         F.when(ok & F.col("timestamp").isNull(), when.cast("timestamp_ntz")).otherwise(F.col("timestamp"))
@@ -175,8 +182,16 @@ def register_users_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     return decisions
 
 
-def record_attendance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validate_logs(Tables(spark, tables_dir).attendance_logs)
+def record_attendance_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate the clock log and write accepted and rejected rows as two tables; returns both with ``accepted``.
+
+    They are written to ``out_dir``, by default a new folder under the work folder.
+    """
+    out_dir = out_dir or fresh_path(work_root(spark), "attendance")
+    checked = validate_logs(Tables(spark, tables_dir).attendance_logs)
+    # One write serves both tables, so that they can't disagree.
+    write_parquet(checked, out_dir, partition_by=["accepted"])
+    return spark.read.schema(checked.schema).parquet(out_dir)
 
 
 def attendance_history_job(spark: SparkSession, tables_dir: str, day=None, user_id: int | None = None,

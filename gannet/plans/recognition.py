@@ -6,10 +6,14 @@ face embeddings with the enrolled person's label.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gannet.operators.ranking import cap_per_key
+from gannet.plans.attendance import valid_log_type
+from gannet.sources.sinks import write_parquet
 from gannet.sources.tables import Tables
 
 THRESHOLD = 0.85
@@ -40,20 +44,49 @@ def first_recognition(detections: DataFrame, threshold: float = THRESHOLD) -> Da
 
 
 def resolve_identity(detections: DataFrame, users: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Per session, the first accepted detection whose label is a registered name, else ``unrecognized``.
+    """Per scan, the first accepted detection whose label is a registered name, else ``unrecognized``.
 
-    Names are not unique: a name resolves to its lowest user id.
+    ``detections`` needs scan_id, ts, label and prob.  Names are not unique: a
+    name resolves to its lowest user id.  Detections of the same instant count in
+    order of that id.  Returns scan_id, user_id, name, recognized_at and status.
+    """
+    by_name = users.groupBy(F.col("name").alias("label")).agg(F.min("id").alias("user_id"))
+    found = accept_matches(detections, threshold).join(by_name, "label", "left")
+    recognized = F.when(F.col("accepted") & F.col("user_id").isNotNull(),
+                        F.struct(F.col("ts").isNull().alias("late"), "ts", "user_id"))
+    first = found.groupBy("scan_id").agg(F.min_by(F.struct("user_id", "label", "ts"), recognized).alias("first"))
+    return first.select("scan_id", "first.user_id", F.col("first.label").alias("name"),
+                        F.col("first.ts").alias("recognized_at"),
+                        F.when(F.col("first").isNull(), "unrecognized").otherwise("recognized").alias("status"))
+
+
+def clock_scans(scans: DataFrame, detections: DataFrame, users: DataFrame) -> DataFrame:
+    """What became of every scan at the clock: ``logged``, ``rejected`` or ``unrecognized``.
+
+    ``scans`` holds scan_id and the log_type that the person chose.  A scan is
+    logged for the resolved user at the time of recognition if the type is valid
+    (see ``attendance.valid_log_type``).  Returns scan_id, status, user_id, log_type
+    and logged_at; user and time are null unless logged.
     """
-    by_name = users.groupBy("name").agg(F.min("id").alias("user_id"))
-    acc = accept_matches(detections, threshold).where("accepted").join(
-        by_name.withColumnRenamed("name", "label"), "label", "inner")
-    first = acc.groupBy("session_id").agg(
-        F.min_by(F.struct("ts", "scan_id", "label", "user_id"), _scan_order()).alias("f"))
-    sessions = detections.select("session_id").distinct()
-    out = sessions.join(first, "session_id", "left")
-    return out.select("session_id", F.col("f.scan_id").alias("scan_id"), F.col("f.user_id").alias("user_id"),
-                      F.col("f.label").alias("name"),
-                      F.when(F.col("f").isNull(), "unrecognized").otherwise("recognized").alias("status"))
+    known = resolve_identity(detections, users).withColumnRenamed("status", "_status")
+    status = (F.when(F.coalesce("_status", F.lit("unrecognized")) == "unrecognized", "unrecognized")
+              .when(valid_log_type("log_type"), "logged").otherwise("rejected"))
+    logged = F.col("status") == "logged"
+    return (scans.select("scan_id", "log_type").join(known, "scan_id", "left").withColumn("status", status)
+            .select("scan_id", "status", F.when(logged, F.col("user_id")).alias("user_id"), "log_type",
+                    F.when(logged, F.col("recognized_at")).alias("logged_at")))
+
+
+def record_scans(scans: DataFrame, detections: DataFrame, users: DataFrame, out_dir: str) -> DataFrame:
+    """Write logged scans to ``clock_log`` and rejected ones to ``quarantine`` under ``out_dir``; returns all scans."""
+    spark = scans.sparkSession
+    outcomes = os.path.join(out_dir, "scans")
+    write_parquet(clock_scans(scans, detections, users), outcomes)
+    stored = spark.read.parquet(outcomes)
+    write_parquet(stored.where("status = 'logged'").select("scan_id", "user_id", "log_type", F.col("logged_at").alias(
+        "timestamp")), os.path.join(out_dir, "clock_log"))
+    write_parquet(stored.where("status = 'rejected'").select("scan_id", "log_type"), os.path.join(out_dir, "quarantine"))
+    return stored
 
 
 def enrolment_status(users: DataFrame, samples: DataFrame, label: str = "label") -> DataFrame:

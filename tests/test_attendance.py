@@ -1,10 +1,14 @@
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gannet.plans import attendance
 from gannet.session import fresh_path, work_root
+from gannet.streaming import attendance as recording
+from gannet.streaming import store
 
 
 def _signups(spark, rows):
@@ -63,3 +67,58 @@ def test_delete_writes_snapshots_and_keeps_the_high_water_mark(spark, sf001):
     assert gone_name not in left and "Nobody Known" in left
     gone = {r.id for r in ids.collect()}
     assert not logs.where(F.col("user_id").isin(*gone)).count()
+
+
+def test_a_stale_id_does_not_take_an_email_from_a_valid_one(spark):
+    t = dt.datetime(2023, 1, 1)
+    users = attendance.register_users(_signups(spark, [(7, "Bo", "b@x.test", None, t)]))[1]
+    later = _signups(spark, [(5, "Cy", "c@x.test", None, t), (9, "Cy", "c@x.test", None, t)])
+    assert {r.signup_id: r.reason for r in attendance.register_users(later, users, 7)[0].collect()} == {5: "stale_id", 9: None}
+
+
+def test_recording_survives_a_stop_during_a_write(spark, monkeypatch):
+    """Made-up logs in several files; one run dies before a written batch counts, the next one just after."""
+    run = fresh_path(work_root(spark), "recording")
+    t = dt.datetime(2023, 5, 1)
+    rows = [(i, 1, (None, "IN", "OUT", "in", "")[i % 5], None if i % 7 == 0 else t) for i in range(60)]
+    schema = "id long, user_id long, log_type string, timestamp timestamp_ntz"
+    for part in (rows[:30], rows[20:], rows[::3]):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(os.path.join(run, "source"))
+
+    def record():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(run, "source"))
+        recording.start_recording(stream, os.path.join(run, "store"), os.path.join(run, "checkpoint")).awaitTermination()
+
+    whole = recording.append_batch
+
+    def cut_off(logs, batch_id, store_dir):
+        if batch_id == 1:
+            attendance.validate_logs(logs).write.partitionBy("accepted").parquet(
+                os.path.join(store_dir, "attempts", "attempt=cut-off"))
+            raise RuntimeError("stopped")
+        whole(logs, batch_id, store_dir)
+
+    def cut_off_later(logs, batch_id, store_dir):
+        whole(logs, batch_id, store_dir)
+        raise RuntimeError("stopped")
+
+    for failing in (cut_off, cut_off_later, cut_off_later):
+        monkeypatch.setattr(recording, "append_batch", failing)
+        with pytest.raises(StreamingQueryException):
+            record()
+    monkeypatch.setattr(recording, "append_batch", whole)
+    record()
+    record()
+    got = {r.id: r for r in recording.read_recorded(spark, os.path.join(run, "store")).collect()}
+    assert recording.read_recorded(spark, os.path.join(run, "store")).count() == len(got) == 60
+    for i, user, kind, time in rows:
+        accepted = kind in (None, "IN", "OUT")
+        assert (got[i].accepted, got[i].user_id, got[i].log_type) == (accepted, user, kind)
+        assert got[i].timestamp == time if time or not accepted else got[i].timestamp is not None
+
+
+def test_recording_without_logs_gives_empty_tables(spark):
+    run = fresh_path(work_root(spark), "recording-nothing")
+    store.open_store(spark, run)
+    store.open_store(spark, run)
+    assert recording.read_recorded(spark, run).isEmpty()
