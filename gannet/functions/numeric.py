@@ -36,11 +36,6 @@ def safe_ratio(a: Column | str, b: Column | str) -> Column:
     return F.coalesce(F.try_divide(_col(a).cast("double"), _col(b).cast("double")), F.lit(0.0))
 
 
-def percent(c: Column | str, digits: int = 2) -> Column:
-    """Times 100, rounded."""
-    return F.round(_col(c) * 100.0, digits)
-
-
 def to_flag(c: Column | str) -> Column:
     """Boolean from true/false text or a number (non-zero is true)."""
     col = _col(c)
@@ -67,12 +62,3 @@ def level(score: Column | str) -> Column:
     """Game level: Hard from 100 points, Medium from 50, else Easy."""
     s = _col(score)
     return F.when(s >= 100, "Hard").when(s >= 50, "Medium").otherwise("Easy")
-
-
-def top_class(probs: Column | str, labels: Column | None = None) -> tuple[Column, Column]:
-    """0-based position (or label) and value of the first maximum of an array."""
-    arr = _col(probs)
-    best = F.array_max(arr)
-    pos = F.array_position(arr, best) - 1
-    label = pos if labels is None else F.element_at(labels, (pos + 1).cast("int"))
-    return label, best

@@ -29,11 +29,6 @@ def require_columns(tables: Mapping[str, DataFrame], expected: Mapping[str, Iter
         raise MissingColumnsError("; ".join(problems))
 
 
-def fill_zero(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Missing values of ``cols`` become 0."""
-    return df.fillna(0, subset=list(cols))
-
-
 def select_present(df: DataFrame, ordered: Iterable[str], exclude: Iterable[str] = ()) -> DataFrame:
     """Project to a fixed column order, skipping names the table does not have."""
     skip = set(exclude)
@@ -41,19 +36,6 @@ def select_present(df: DataFrame, ordered: Iterable[str], exclude: Iterable[str]
     return df.select(*[c for c in ordered if c in present and c not in skip])
 
 
-def merge_flags(df: DataFrame, name: str = "IsHoliday", suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
-    """OR two suffixed boolean flags into one (null counts as false), or rename a lone one."""
-    a, b = name + suffixes[0], name + suffixes[1]
-    cols = set(df.columns)
-    if a in cols and b in cols:
-        merged = F.coalesce(F.col(a), F.lit(False)) | F.coalesce(F.col(b), F.lit(False))
-        return df.withColumn(name, merged).drop(a, b)
-    for lone in (a, b):
-        if lone in cols:
-            return df.withColumnRenamed(lone, name)
-    return df
-
-
 def row_count_audit(stages: Mapping[str, DataFrame]) -> DataFrame:
     """One row with the row count of each named stage, computed in a single job per stage."""
     names = list(stages)

@@ -129,6 +129,11 @@ def top_n_by_total(df: DataFrame, key: str, measure: str, n: int = 10, name: str
     return top.withColumn(name, F.row_number().over(w).cast("int"))
 
 
+def preview(df: DataFrame, order: Sequence[Column | str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in ``order``: a bounded take from each partition, not a sort of the table."""
+    return df.orderBy(*order).limit(n)
+
+
 def flag_top_fraction(df: DataFrame, score: str, key: str, fraction: float,
                       bits: int = HASH_BUCKET_BITS) -> DataFrame:
     """The ``max(1, floor(n * fraction))`` highest scores (ties by key ascending), ranked.

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gannet.operators.history import day_bucket, prior_aggregates
 from gannet.operators.ranking import global_positions
 from gannet.session import fresh_path, work_root
 from gannet.sources.sinks import write_csv, write_parquet
@@ -110,6 +111,36 @@ def attendance_history(logs: DataFrame, users: DataFrame, day=None, user_id: int
     return global_positions(out, [F.desc_nulls_last("timestamp"), F.desc("id")], bucket, name="rank")
 
 
+def daily_hours(logs: DataFrame) -> DataFrame:
+    """Working time per user and day: shifts, worked seconds and logs that lack a partner.
+
+    An ``IN`` directly followed by an ``OUT`` of the same user is a shift and
+    belongs to the day it began; every other log is unmatched.  Logs without a
+    user, a time or one of the two types don't take part.
+    """
+    valid = (logs.dropDuplicates(["id"]).where(F.col("log_type").isin(*VALID_LOG_TYPES))
+             .dropna(subset=["user_id", "timestamp"]))
+    # The log before each one is the greatest of all earlier ones, which needs no task that holds a user's whole history.
+    ordered = prior_aggregates(valid, by=["user_id"], order=["timestamp", "id"], bucket=day_bucket("timestamp"),
+                               maxes={"before": F.struct("timestamp", "id", "log_type")})
+    ends_shift = (F.col("log_type") == "OUT") & (F.coalesce("before.log_type", F.lit("")) == "IN")
+    begun, ended = F.col("before.timestamp"), F.col("timestamp")
+    seconds = F.timestamp_diff("MICROSECOND", begun, ended) / 1e6
+
+    def entry(time, shifts: int, worked, unmatched: int):
+        return F.struct(F.to_date(time).alias("day"), F.lit(shifts).alias("shifts"), worked.alias("worked"),
+                        F.lit(unmatched).alias("unmatched"))
+
+    none = F.lit(0.0)
+    # Every log counts as unmatched until the end of a shift takes both of its logs back.
+    entries = F.when(ends_shift, F.array(entry(begun, 1, seconds, -1), entry(ended, 0, none, 0))).otherwise(
+        F.array(entry(ended, 0, none, 1)))
+    return (ordered.select("user_id", F.explode(entries).alias("entry")).groupBy("user_id", "entry.day")
+            .agg(F.sum("entry.shifts").alias("shifts"), F.sum("entry.worked").alias("worked_seconds"),
+                 F.sum("entry.unmatched").alias("unmatched_logs"))
+            .where("shifts > 0 or unmatched_logs > 0"))
+
+
 def delete_users(users: DataFrame, logs: DataFrame, samples: DataFrame, ids: DataFrame,
                  sample_label: str = "name") -> tuple[DataFrame, DataFrame, DataFrame]:
     """Remove the users in ``ids`` (column ``id``) and cascade to their logs and face samples.
@@ -194,6 +225,10 @@ def record_attendance_job(spark: SparkSession, tables_dir: str, out_dir: str | N
     return spark.read.schema(checked.schema).parquet(out_dir)
 
 
+def daily_hours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily_hours(Tables(spark, tables_dir).attendance_logs)
+
+
 def attendance_history_job(spark: SparkSession, tables_dir: str, day=None, user_id: int | None = None,
                            out_path: str | None = None) -> DataFrame:
     """The history with optional filters; with ``out_path`` exported as header CSV, newest first."""
@@ -228,3 +263,16 @@ SELECT l.id, u.name, l.log_type, l.timestamp, CAST(l.timestamp AS DATE) AS day,
   row_number() OVER (ORDER BY l.timestamp DESC NULLS LAST, l.id DESC) AS rank
 FROM l JOIN u ON l.user_id = u.id
 """
+
+DAILY_HOURS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM attendance_logs WHERE user_id IS NOT NULL AND timestamp IS NOT NULL
+           AND log_type IN ('IN', 'OUT')),
+n AS (SELECT *, lead(log_type) OVER w AS next_type, lag(log_type) OVER w AS last_type, lead(timestamp) OVER w AS next_time
+      FROM l WINDOW w AS (PARTITION BY user_id ORDER BY timestamp, id)),
+m AS (SELECT *, log_type = 'IN' AND next_type IS NOT DISTINCT FROM 'OUT' AS begins,
+        log_type = 'OUT' AND last_type IS NOT DISTINCT FROM 'IN' AS ends FROM n)
+SELECT user_id, CAST(timestamp AS DATE) AS day, count(*) FILTER (WHERE begins) AS shifts,
+  coalesce(sum(epoch_us(next_time) - epoch_us(timestamp)) FILTER (WHERE begins), 0) / 1e6 AS worked_seconds,
+  count(*) FILTER (WHERE NOT begins AND NOT ends) AS unmatched_logs
+FROM m GROUP BY user_id, day HAVING shifts > 0 OR unmatched_logs > 0
+"""

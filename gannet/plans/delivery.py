@@ -272,6 +272,30 @@ def order_seller_history(orders: DataFrame, items: DataFrame, reviews: DataFrame
                  F.avg("bad_review_rate_hist").alias("bad_review_rate_hist")))
 
 
+def seller_scorecard(orders: DataFrame, items: DataFrame, reviews: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per seller with an item in a delivered order: orders, revenue, lateness and reviews of these orders.
+
+    An order of several sellers, and its reviews, count fully for each of them.
+    Each of the three parts is summed up per seller before they are joined.
+    """
+    orders, items = delivered_orders(orders), distinct_items(items)
+    handed_over = F.col("order_delivered_carrier_date").isNotNull()
+    late_handover = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
+    own_items = (items.join(orders.select("order_id", "order_delivered_carrier_date"), "order_id").groupBy("seller_id")
+                 .agg(exact_sum("price").alias("revenue"),
+                      F.try_divide(F.count_if(late_handover), F.count_if(handed_over)).alias("late_handover_rate")))
+    pairs = delivered_pairs(orders, items, ready=True)
+    deliveries = pairs.groupBy("seller_id").agg(F.count(F.lit(1)).alias("orders"), F.avg(LABEL).alias("late_rate"))
+    scores = reviews.distinct().where("review_score is not null").select("order_id", "review_score")
+    reviewed = (pairs.select("order_id", "seller_id").join(scores, "order_id").groupBy("seller_id")
+                .agg(F.count(F.lit(1)).alias("reviews"), F.avg("review_score").alias("avg_review_score"),
+                     F.avg((F.col("review_score") <= 2).cast("int")).alias("bad_review_rate")))
+    return (own_items.join(deliveries, "seller_id").join(reviewed, "seller_id", "left")
+            .join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
+            .select("seller_id", "seller_state", "orders", "revenue", "late_rate", "late_handover_rate",
+                    F.coalesce("reviews", F.lit(0)).alias("reviews"), "avg_review_score", "bad_review_rate"))
+
+
 # --------------------------------------------------------------------------- the order table
 
 def order_features(orders: DataFrame, items: DataFrame, reviews: DataFrame, customers: DataFrame,
@@ -558,6 +582,11 @@ def order_features_job(spark: SparkSession, tables_dir: str, out_path: str | Non
     return feats
 
 
+def seller_scorecard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return seller_scorecard(t.shop_orders, t.order_items, t.order_reviews, t.sellers)
+
+
 def time_ordered_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return time_ordered_split(Tables(spark, tables_dir).shop_orders)
 

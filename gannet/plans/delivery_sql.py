@@ -159,3 +159,21 @@ FEATURE_FILL_VALUES_SQL = _q(
            f"(SELECT v FROM (SELECT {c} AS v, count(*) AS n FROM train WHERE {c} IS NOT NULL GROUP BY 1) "
            f"ORDER BY n DESC, v LIMIT 1) FROM (SELECT 1)" for c in _CATEGORICAL])
     + ") WHERE numeric_fill IS NOT NULL OR category_fill IS NOT NULL")
+
+SELLER_SCORECARD_SQL = """
+WITH o AS (SELECT DISTINCT * FROM shop_orders WHERE order_status = 'delivered'),
+i AS (SELECT DISTINCT * FROM order_items),
+own AS (SELECT seller_id, sum(price) AS revenue,
+          count(*) FILTER (WHERE order_delivered_carrier_date > shipping_limit_date)
+            / nullif(count(order_delivered_carrier_date), 0) AS late_handover_rate
+        FROM i JOIN o USING (order_id) GROUP BY seller_id),
+p AS (SELECT DISTINCT seller_id, order_id FROM i JOIN o USING (order_id)),
+d AS (SELECT seller_id, count(*) AS orders, avg(CASE WHEN order_delivered_customer_date > order_estimated_delivery_date
+          THEN 1 ELSE 0 END) AS late_rate FROM p JOIN o USING (order_id) GROUP BY seller_id),
+r AS (SELECT seller_id, count(*) AS reviews, avg(review_score) AS avg_review_score,
+        avg(CASE WHEN review_score <= 2 THEN 1 ELSE 0 END) AS bad_review_rate
+      FROM p JOIN (SELECT DISTINCT * FROM order_reviews) v USING (order_id) WHERE review_score IS NOT NULL GROUP BY seller_id)
+SELECT own.seller_id, s.seller_state, d.orders, own.revenue, d.late_rate, own.late_handover_rate,
+  coalesce(r.reviews, 0) AS reviews, r.avg_review_score, r.bad_review_rate
+FROM own JOIN d USING (seller_id) LEFT JOIN r USING (seller_id) LEFT JOIN sellers s USING (seller_id)
+"""

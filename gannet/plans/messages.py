@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gannet.functions.text import contains_any, strip_edges
+from gannet.operators.history import day_bucket, prior_aggregates
 from gannet.sources.tables import Tables
 
 # Restricted topics and the fixed refusal given for them.
 BLOCKED_KEYWORDS = ["politics", "religion", "election", "god", "president", "vote"]
 REFUSAL = "⚠️ That topic is restricted."
+APOLOGY = "Sorry, I encountered an error. Please try again."
 SYSTEM_PROMPT = "You are a helpful assistant."
 DEFAULT_MODEL = "gpt-3.5-turbo"
 
@@ -45,6 +47,36 @@ def chat_replies(responses: DataFrame) -> DataFrame:
                             .otherwise(F.concat(F.lit("Error: "), F.col("status").cast("string"))).alias("reply"))
 
 
+def chat_transcript(log: DataFrame) -> DataFrame:
+    """What was shown in each chat window: chat_id, line (from 1), speaker and text.
+
+    ``log`` has message_id, chat_id, sent_at, message and the service's status and
+    body; rows with one message_id are copies.  Blank messages were never shown.  The
+    bot answers a restricted topic with the refusal whatever the service said, an
+    error status with that status, an answer with its text, and anything else with
+    an apology.
+    """
+    messages = log.dropDuplicates(["message_id"]).withColumn("message", strip_edges("message")).where("message <> ''")
+    # The parser stops after the first value.  Inside a list, whatever follows makes the text invalid or a second item.
+    parsed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    answer = F.try_variant_get(parsed, "$[0].choices[0].message.content", "variant")
+    alone = F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    content = F.when(alone & (F.schema_of_variant(answer) == "STRING"), F.variant_get(answer, "$", "string"))
+    reply = (F.when(contains_any("message", BLOCKED_KEYWORDS), REFUSAL)
+             .when(F.col("status") != 200, F.concat(F.lit("Error: "), F.col("status").cast("string")))
+             .otherwise(F.coalesce(F.when(F.col("status") == 200, content), F.lit(APOLOGY))))
+    numbered = prior_aggregates(messages.withColumn("reply", reply).select("chat_id", "sent_at", "message_id", "message", "reply"),
+                                by=["chat_id"], order=["sent_at", "message_id"], bucket=day_bucket("sent_at"),
+                                sums={"before": F.lit(1).cast("bigint")})
+    lines = F.array(*[F.struct((2 * F.col("before") + n).alias("line"), F.lit(speaker).alias("speaker"),
+                               F.col(text).alias("text")) for n, speaker, text in ((1, "user", "message"), (2, "bot", "reply"))])
+    return numbered.select("chat_id", F.explode(lines).alias("shown")).select("chat_id", "shown.*")
+
+
+def chat_transcript_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return chat_transcript(Tables(spark, tables_dir).chat_log)
+
+
 def moderate_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return moderate(user_messages(Tables(spark, tables_dir).conversations))
 

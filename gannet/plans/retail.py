@@ -22,15 +22,15 @@ import os
 from functools import reduce
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gannet.functions.calendar import sunday_week_start, year_week
-from gannet.functions.numeric import exact_mean, exact_sum, exact_total, size_bucket
+from gannet.functions.numeric import MONEY, exact_mean, exact_total, size_bucket
 from gannet.operators.history import fill_gaps
-from gannet.operators.quality import (duplicate_rows, null_profile, require_columns, row_count_audit,
+from gannet.operators.quality import (duplicate_rows, null_profile, require_columns, row_count_audit, select_present,
                                       trim_column_names)
-from gannet.operators.ranking import top_n_by_total
+from gannet.operators.ranking import preview, top_n_by_total
 from gannet.session import fresh_path, work_root
 from gannet.sources.sinks import write_csv, write_parquet
 from gannet.sources.tables import Tables
@@ -54,9 +54,12 @@ SERVICE_LEVEL = 0.95
 
 # --------------------------------------------------------------------------- preparation
 
-def _checked(sales: DataFrame, stores: DataFrame, features: DataFrame):
+def _checked(sales: DataFrame, stores: DataFrame, features: DataFrame, target: bool = True):
     sales, stores, features = (trim_column_names(t) for t in (sales, stores, features))
-    require_columns({"weekly_sales": sales, "stores": stores, "store_features": features}, REQUIRED)
+    required = REQUIRED if target else REQUIRED | {"weekly_sales": ["Store", "Dept", "Date"]}
+    require_columns({"weekly_sales": sales, "stores": stores, "store_features": features}, required)
+    if "IsHoliday" not in sales.columns:
+        sales = sales.withColumn("IsHoliday", F.lit(False))
     return sales, stores, features
 
 
@@ -67,14 +70,18 @@ def fill_feature_gaps(features: DataFrame) -> DataFrame:
                      ["CPI", "Unemployment"], by=["Store"], order=["Date"])
 
 
-def prepare_weekly_sales(sales: DataFrame, stores: DataFrame, features: DataFrame) -> DataFrame:
+def prepare_weekly_sales(sales: DataFrame, stores: DataFrame, features: DataFrame, target: bool = True) -> DataFrame:
     """One row per sales row and matching feature row, with the prepared columns.
 
     A store-week with several feature rows yields one row per match; null
     keys match nothing; unmatched markdowns become 0; IsHoliday is the sales
     flag OR the feature flag (null as false).
+
+    Without ``target`` the rows are weeks to come: they need no Weekly_Sales and
+    no holiday flag, and the result has none of the former.  Gaps are filled from
+    the given weeks alone, so nothing crosses between past and future tables.
     """
-    sales, stores, features = _checked(sales, stores, features)
+    sales, stores, features = _checked(sales, stores, features, target)
     feat = features.select("Store", "Date", "Temperature", "Fuel_Price", "CPI", "Unemployment", *MARKDOWNS,
                            (F.col("IsHoliday") if "IsHoliday" in features.columns
                             else F.lit(None).cast("boolean")).alias("_feat_holiday"))
@@ -95,17 +102,36 @@ def prepare_weekly_sales(sales: DataFrame, stores: DataFrame, features: DataFram
     md = [F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in MARKDOWNS]
     year, week = year_week("Date")
     out = joined.select(
-        "Store", "Dept", "Date", "Weekly_Sales",
+        "Store", "Dept", "Date", *(["Weekly_Sales"] if target else []),
         (F.coalesce("_sales_holiday", F.lit(False)) | F.coalesce("_feat_holiday", F.lit(False))).alias("IsHoliday"),
         "Type", "Size", "Temperature", "Fuel_Price", "CPI", "Unemployment", *md)
     promo = sum((F.col(c) for c in MARKDOWNS), F.lit(0.0))
-    return out.select(*PREPARED_COLUMNS[:11], promo.alias("Promo_Intensity"), *MARKDOWNS,
-                      year.alias("Year"), week.alias("Week"))
+    derived = out.withColumns({"Promo_Intensity": promo, "Year": year, "Week": week})
+    return select_present(derived, PREPARED_COLUMNS)
+
+
+def upcoming_weeks(sales: DataFrame, features: DataFrame) -> DataFrame:
+    """Store, department and week of everything still to be sold.
+
+    Every department that a store has sold in, once for each week after the last
+    week of sales that the store has features for.
+    """
+    last = sales.agg(F.max("Date")).first()[0]
+    weeks = features.where(F.col("Date") > F.lit(last)).select("Store", "Date").distinct()
+    return sales.select("Store", "Dept").distinct().join(weeks, "Store").select("Store", "Dept", "Date")
 
 
-def join_fanout_audit(sales: DataFrame, stores: DataFrame, features: DataFrame) -> DataFrame:
+def ensure_derived(prepared: DataFrame) -> DataFrame:
+    """Add promotion intensity, year and week where a prepared table lacks them."""
+    year, week = year_week("Date")
+    promo = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in MARKDOWNS if c in prepared.columns), F.lit(0.0))
+    derived = {"Promo_Intensity": promo, "Year": year, "Week": week}
+    return prepared.withColumns({name: value for name, value in derived.items() if name not in prepared.columns})
+
+
+def join_fanout_audit(sales: DataFrame, stores: DataFrame, features: DataFrame, target: bool = True) -> DataFrame:
     """Row counts before the joins, after the store join and after the feature join."""
-    sales, stores, features = _checked(sales, stores, features)
+    sales, stores, features = _checked(sales, stores, features, target)
     after_stores = sales.join(stores.select("Store"), "Store", "left")
     feature_keys = features.select("Store", "Date")
     after_features = after_stores.select("Store", "Date").join(feature_keys, ["Store", "Date"], "left")
@@ -200,6 +226,38 @@ def reorder_points(prepared: DataFrame, lead_weeks: int = LEAD_WEEKS,
             .withColumn("ROP", F.lit(float(lead_weeks)) * F.col("Demand_Avg") + F.col("Safety_Stock")))
 
 
+def training_weeks(weekly: DataFrame, fraction: float = 0.8) -> tuple[list, list]:
+    """The distinct weeks of a table, cut into the first ``fraction`` of them and the rest.
+
+    There is one date for each week of the calendar, however many rows there are.
+    """
+    weeks = sorted(r.Date for r in weekly.select("Date").distinct().collect())
+    cut = math.floor(fraction * len(weeks))
+    return weeks[:cut], weeks[cut:]
+
+
+def backtest_reorder_points(weekly: DataFrame, fraction: float = 0.8) -> DataFrame:
+    """Whether reorder points hold: set from the earlier weeks, tried on the later ones.
+
+    ``weekly`` has one row per store, department and week.  For every store and
+    department with an earlier week: ROP, Spans (later weeks followed by another
+    one seven days on), Stockouts (spans that sold more than the reorder point)
+    and Service_Level, the share of spans without one.
+    """
+    earlier, later = training_weeks(weekly, fraction)
+    points = reorder_points(weekly.where(F.col("Date").isin(earlier))).select("Store", "Dept", "ROP")
+    series = Window.partitionBy("Store", "Dept").orderBy("Date")
+    following = F.lead(F.struct("Date", "Weekly_Sales")).over(series)
+    spans = (weekly.where(F.col("Date").isin(later)).withColumn("_next", following)
+             .where(F.col("_next.Date") == F.date_add("Date", 7))
+             .select("Store", "Dept", (F.col("Weekly_Sales") + F.col("_next.Weekly_Sales")).alias("_sold")))
+    # Totals of money are exact to a tenth of a cent at best.
+    short = F.col("_sold") > F.col("ROP") + 0.001
+    return (points.join(spans, ["Store", "Dept"], "left").groupBy("Store", "Dept")
+            .agg(F.first("ROP").alias("ROP"), F.count("_sold").alias("Spans"), F.count_if(short).alias("Stockouts"))
+            .withColumn("Service_Level", 1 - F.try_divide("Stockouts", "Spans")))
+
+
 def weekly_sales_trend(prepared: DataFrame) -> DataFrame:
     """Dashboard trend: total sales per calendar week starting on Sunday."""
     return (prepared.groupBy(sunday_week_start("Date").alias("Week_Start"))
@@ -227,6 +285,30 @@ def top_store_weekly_detail(prepared: DataFrame, n: int = 10) -> DataFrame:
             .groupBy("Store", "Date").agg(exact_total("Weekly_Sales").alias("Weekly_Sales")))
 
 
+CUBE_DIMENSIONS = ["Type", "StoreSizeBin", "IsHoliday", "Has_Promo"]
+ALL = "(all)"
+
+
+def sales_cube(prepared: DataFrame) -> DataFrame:
+    """Count, total and mean of sales for every combination of any of the four dashboard dimensions.
+
+    A dimension that a row doesn't tell apart reads ``(all)``; a missing type or
+    size band is a value of its own and stays null.  The sales rows are read and
+    summed up once, per full combination; the sixteen groupings are made from
+    these few sums.
+    """
+    table = ensure_derived(prepared).withColumns({
+        "StoreSizeBin": size_bucket("Size", SIZE_EDGES, SIZE_LABELS), "IsHoliday": F.col("IsHoliday").cast("string"),
+        "Has_Promo": (F.col("Promo_Intensity") > 0).cast("string")})
+    finest = table.groupBy(*CUBE_DIMENSIONS).agg(F.count("Weekly_Sales").alias("n"),
+                                                 F.sum(F.col("Weekly_Sales").cast(MONEY)).alias("total"))
+    values = [F.when(F.grouping(c) == 1, ALL).otherwise(F.col(c)).alias(f"_{c}") for c in CUBE_DIMENSIONS]
+    cube = finest.cube(*CUBE_DIMENSIONS).agg(F.sum("n").alias("Count"), F.sum("total").cast("double").alias("_total"), *values)
+    return cube.select(*[F.col(f"_{c}").alias(c) for c in CUBE_DIMENSIONS], "Count",
+                       F.coalesce("_total", F.lit(0.0)).alias("Total_Sales"),
+                       F.try_divide("_total", "Count").alias("Avg_Weekly_Sales"))
+
+
 REPORTS = {
     "weekly_total_sales": (weekly_total_sales, ["Date"]),
     "store_dept_weekly_sales": (store_dept_weekly_sales, ["Store", "Dept", "Date"]),
@@ -265,19 +347,50 @@ def prepared_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare_weekly_sales(*_inputs(spark, tables_dir))
 
 
-def prepare_weekly_sales_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Prepare the weekly table; with ``out_dir`` also write it as CSV and Parquet and report counts."""
-    prepared = prepared_from(spark, tables_dir)
-    if out_dir is None:
-        return prepared
-    parquet_path = os.path.join(out_dir, "prepared.parquet")
-    write_parquet(prepared, parquet_path)
-    stored = spark.read.parquet(parquet_path)
+def write_prepared(prepared: DataFrame, inputs: tuple[DataFrame, DataFrame, DataFrame], out_dir: str) -> DataFrame:
+    """Write a prepared table with the reports that show whether the joins went well; returns the stored table.
+
+    Under ``out_dir``: the table as Parquet and as CSV, row counts before and
+    after the joins, rows beyond the first of each key, and the first five rows.
+    """
+    write_parquet(prepared, os.path.join(out_dir, "prepared.parquet"))
+    stored = prepared.sparkSession.read.parquet(os.path.join(out_dir, "prepared.parquet"))
     write_csv(stored, os.path.join(out_dir, "prepared_csv"))
-    write_csv(join_fanout_audit(*_inputs(spark, tables_dir)), os.path.join(out_dir, "row_counts"))
+    write_csv(join_fanout_audit(*inputs, target="Weekly_Sales" in stored.columns), os.path.join(out_dir, "row_counts"))
+    write_csv(duplicate_key_counts(inputs[0], stored), os.path.join(out_dir, "duplicate_keys"))
+    write_csv(preview(stored, ["Store", "Date"]), os.path.join(out_dir, "preview"))
     return stored
 
 
+def prepare_weekly_sales_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Prepare the weekly table and write it, by default to a new folder under the work folder."""
+    inputs = _inputs(spark, tables_dir)
+    return write_prepared(prepare_weekly_sales(*inputs), inputs, out_dir or fresh_path(work_root(spark), "prepared-sales"))
+
+
+def prepare_upcoming_weeks_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Prepare the weeks still to be sold like the weekly table, and write them in the same way."""
+    sales, stores, features = _inputs(spark, tables_dir)
+    inputs = upcoming_weeks(sales, features), stores, features
+    return write_prepared(prepare_weekly_sales(*inputs, target=False), inputs,
+                          out_dir or fresh_path(work_root(spark), "upcoming-weeks"))
+
+
+def backtest_reorder_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backtest_reorder_points(stored_weekly_sales(spark, tables_dir))
+
+
+def stored_weekly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales per store, department and week, written under the work folder, for jobs that read them several times."""
+    path = fresh_path(work_root(spark), "store-dept-weeks")
+    write_parquet(store_dept_weekly_sales(prepared_from(spark, tables_dir)), path)
+    return spark.read.parquet(path)
+
+
+def sales_cube_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_cube(prepared_from(spark, tables_dir))
+
+
 def retail_reports_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Prepare once, write the nine reports as CSV and count what the files hold.
 
@@ -441,4 +554,44 @@ TOP_STORE_WEEKLY_DETAIL_SQL = _over_prepared("""
 SELECT Store, Date, coalesce(sum(Weekly_Sales), 0) AS Weekly_Sales
 FROM prepared WHERE Store IN (SELECT Store FROM top) GROUP BY Store, Date
 """)
-PREPARE_WEEKLY_SALES_SQL = PREPARED_SALES_SQL
+
+SALES_CUBE_SQL = _over_prepared("""
+, d AS (SELECT Type, CASE WHEN Size BETWEEN 0 AND 80000 THEN 'Small' WHEN Size > 80000 AND Size <= 140000 THEN 'Medium'
+          WHEN Size > 140000 AND Size <= 300000 THEN 'Large' END AS Bin,
+          CAST(IsHoliday AS VARCHAR) AS Holiday, CAST(Promo_Intensity > 0 AS VARCHAR) AS Promo, Weekly_Sales FROM prepared)
+SELECT CASE WHEN grouping(Type) = 1 THEN '(all)' ELSE Type END AS Type,
+  CASE WHEN grouping(Bin) = 1 THEN '(all)' ELSE Bin END AS StoreSizeBin,
+  CASE WHEN grouping(Holiday) = 1 THEN '(all)' ELSE Holiday END AS IsHoliday,
+  CASE WHEN grouping(Promo) = 1 THEN '(all)' ELSE Promo END AS Has_Promo,
+  count(Weekly_Sales) AS Count, coalesce(sum(Weekly_Sales), 0) AS Total_Sales, avg(Weekly_Sales) AS Avg_Weekly_Sales
+FROM d GROUP BY CUBE (d.Type, d.Bin, d.Holiday, d.Promo)
+""")
+
+PREPARE_UPCOMING_WEEKS_SQL = """
+WITH u AS (
+  SELECT k.Store, k.Dept, w.Date FROM (SELECT DISTINCT Store, Dept FROM weekly_sales) k
+  JOIN (SELECT DISTINCT Store, Date FROM store_features
+        WHERE Date > (SELECT max(Date) FROM weekly_sales)) w ON w.Store = k.Store)
+SELECT u.Store, u.Dept, u.Date, coalesce(f.IsHoliday, false) AS IsHoliday, s.Type, s.Size, f.Temperature, f.Fuel_Price,
+  coalesce(last_value(f.CPI IGNORE NULLS) OVER up, first_value(f.CPI IGNORE NULLS) OVER down) AS CPI,
+  coalesce(last_value(f.Unemployment IGNORE NULLS) OVER up, first_value(f.Unemployment IGNORE NULLS) OVER down) AS Unemployment,
+  coalesce(MarkDown1, 0) + coalesce(MarkDown2, 0) + coalesce(MarkDown3, 0) + coalesce(MarkDown4, 0)
+    + coalesce(MarkDown5, 0) AS Promo_Intensity, coalesce(MarkDown1, 0) AS MarkDown1, coalesce(MarkDown2, 0) AS MarkDown2,
+  coalesce(MarkDown3, 0) AS MarkDown3, coalesce(MarkDown4, 0) AS MarkDown4, coalesce(MarkDown5, 0) AS MarkDown5,
+  CAST(year(u.Date) AS INTEGER) AS Year, CAST(weekofyear(u.Date) AS INTEGER) AS Week
+FROM u LEFT JOIN stores s ON s.Store = u.Store LEFT JOIN store_features f ON f.Store = u.Store AND f.Date = u.Date
+WINDOW up AS (PARTITION BY u.Store ORDER BY u.Date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+       down AS (PARTITION BY u.Store ORDER BY u.Date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+"""
+
+BACKTEST_REORDER_POINTS_SQL = _over_prepared("""
+, w AS (SELECT Store, Dept, Date, coalesce(sum(Weekly_Sales), 0) AS s FROM prepared GROUP BY ALL),
+n AS (SELECT Date, row_number() OVER (ORDER BY Date) <= floor(0.8 * count(*) OVER ()) AS trains FROM (SELECT DISTINCT Date FROM w)),
+r AS (SELECT Store, Dept, 2 * avg(s) + 1.64485362695147 * coalesce(stddev_samp(s), 0) * sqrt(2) AS ROP
+      FROM w JOIN n USING (Date) WHERE trains GROUP BY Store, Dept),
+t AS (SELECT w.* FROM w JOIN n USING (Date) WHERE NOT trains),
+p AS (SELECT a.Store, a.Dept, a.s + b.s AS sold FROM t a JOIN t b ON a.Store = b.Store AND a.Dept = b.Dept AND b.Date = a.Date + 7)
+SELECT r.Store, r.Dept, r.ROP, count(p.sold) AS Spans, count(*) FILTER (WHERE p.sold > r.ROP + 0.001) AS Stockouts,
+  1 - count(*) FILTER (WHERE p.sold > r.ROP + 0.001) / nullif(count(p.sold), 0) AS Service_Level
+FROM r LEFT JOIN p ON r.Store = p.Store AND r.Dept = p.Dept GROUP BY r.Store, r.Dept, r.ROP
+""")

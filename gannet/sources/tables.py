@@ -58,6 +58,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "user_signups": _schema(("signup_id", L), ("name", S), ("email", S), ("role", S),
                             ("submitted_at", TS)),
     "attendance_logs": _schema(("id", L), ("user_id", L), ("log_type", S), ("timestamp", TS)),
+    # Game and chat: what players' browsers sent, and messages with the service's raw answers.
+    "game_log": _schema(("event_id", L), ("sent_at", TS), ("client_id", L), ("action", S), ("name", S), ("room_id", L)),
+    "chat_log": _schema(("message_id", L), ("chat_id", L), ("sent_at", TS), ("message", S), ("status", I), ("body", S)),
     # Shared tables used by the event, sample and text jobs.
     "events": _schema(("event_id", L), ("ts", TS), ("user_id", L), ("event_type", S), ("value", D),
                       ("props", S)),

@@ -9,6 +9,7 @@ from gannet.plans import attendance
 from gannet.session import fresh_path, work_root
 from gannet.streaming import attendance as recording
 from gannet.streaming import store
+from tests.oracle import assert_same_rows, duck
 
 
 def _signups(spark, rows):
@@ -122,3 +123,9 @@ def test_recording_without_logs_gives_empty_tables(spark):
     store.open_store(spark, run)
     store.open_store(spark, run)
     assert recording.read_recorded(spark, run).isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_daily_hours_match_sql(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    assert_same_rows(attendance.daily_hours_job(spark, root), duck(root, attendance.DAILY_HOURS_SQL))

@@ -20,6 +20,7 @@ CASES = [
     (delivery.late_class_weight_job, sql.LATE_CLASS_WEIGHT_SQL),
     (delivery.facet_values_job, sql.FACET_VALUES_SQL),
     (delivery.feature_fill_values_job, sql.FEATURE_FILL_VALUES_SQL),
+    (delivery.seller_scorecard_job, sql.SELLER_SCORECARD_SQL),
 ]
 
 

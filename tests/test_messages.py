@@ -1,7 +1,12 @@
 import datetime as dt
 import json
+from collections import Counter
+
+import pandas as pd
+import pytest
 
 from gannet.plans import attendance, messages
+from tests.oracle import duck
 
 
 def _conversations(spark, rows):
@@ -53,3 +58,40 @@ def test_log_validation_rules(spark):
     got = {r.id: (r.accepted, r.timestamp is not None) for r in attendance.validate_logs(logs).collect()}
     assert got == {1: (True, True), 2: (True, True), 3: (True, True), 4: (False, True), 5: (False, True),
                    6: (False, True), 7: (False, True)}
+
+
+def _shown_reply(message, status, body):
+    if any(word in message.lower() for word in messages.BLOCKED_KEYWORDS):
+        return messages.REFUSAL
+    if status not in (None, 200):
+        return f"Error: {status}"
+    try:
+        content = json.loads(body)["choices"][0]["message"]["content"] if status == 200 else None
+    except (TypeError, ValueError, LookupError):
+        content = None
+    return content if isinstance(content, str) else messages.APOLOGY
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_transcript_shows_what_a_replay_of_the_log_shows(spark, request, folder):
+    log = duck(request.getfixturevalue(folder), "SELECT DISTINCT * FROM chat_log ORDER BY chat_id, sent_at, message_id")
+    expected, lines = [], Counter()
+    for r in log.itertuples():
+        message = r.message.strip() if isinstance(r.message, str) else ""
+        if message:
+            status = None if pd.isna(r.status) else int(r.status)
+            for speaker, text in (("user", message), ("bot", _shown_reply(message, status, r.body))):
+                lines[r.chat_id] += 1
+                expected.append((r.chat_id, lines[r.chat_id], speaker, text))
+    got = messages.chat_transcript_job(spark, request.getfixturevalue(folder)).collect()
+    assert sorted(map(tuple, got)) == sorted(expected)
+
+
+def test_answers_that_are_not_quite_an_answer(spark):
+    # Made-up bodies: a number, nothing, text after the JSON, an escape, a cut-off body.
+    answer = '{"choices": [{"message": {"content": %s}}]}'
+    bodies = [answer % "5", answer % "null", answer % '"ok"' + " x", answer % '"a\\u00e9\\n\\""', answer[:30], "", "[]", answer % '""']
+    rows = [(i, 1, dt.datetime(2024, 4, 1), f"m{i}", 200, body) for i, body in enumerate(bodies)]
+    log = spark.createDataFrame(rows, "message_id long, chat_id long, sent_at timestamp_ntz, message string, status int, body string")
+    got = {r.line: r.text for r in messages.chat_transcript(log).collect()}
+    assert [got[2 * i + 2] for i in range(len(bodies))] == [_shown_reply("m", 200, body) for body in bodies]

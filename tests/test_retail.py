@@ -1,6 +1,7 @@
 import pytest
 
 from gannet.plans import retail
+from gannet.session import fresh_path, work_root
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -21,6 +22,9 @@ CASES = [
     (retail.top_ten_stores_job, retail.TOP_TEN_STORES_SQL),
     (retail.top_ten_departments_job, retail.TOP_TEN_DEPARTMENTS_SQL),
     (retail.top_store_weekly_detail_job, retail.TOP_STORE_WEEKLY_DETAIL_SQL),
+    (retail.sales_cube_job, retail.SALES_CUBE_SQL),
+    (retail.prepare_upcoming_weeks_job, retail.PREPARE_UPCOMING_WEEKS_SQL),
+    (retail.backtest_reorder_points_job, retail.BACKTEST_REORDER_POINTS_SQL),
 ]
 
 
@@ -32,8 +36,6 @@ def test_retail_matches_sql(spark, request, folder, job, sql):
 
 
 def test_reports_are_written_as_sorted_csv(spark, sf001):
-    from gannet.session import fresh_path, work_root
-
     out = fresh_path(work_root(spark), "retail-out")
     written = {r.report: r.path for r in retail.retail_reports_job(spark, sf001, out_dir=out).collect()}
     assert set(written) == set(retail.REPORTS)
@@ -44,3 +46,26 @@ def test_reports_are_written_as_sorted_csv(spark, sf001):
     stores = spark.read.option("header", True).option("inferSchema", True).csv(written["top_stores_total_sales"])
     totals = [r.Weekly_Sales for r in stores.collect()]
     assert totals == sorted(totals, reverse=True)
+
+
+def test_prepared_tables_are_written_with_their_reports(spark, sf001):
+    out = fresh_path(work_root(spark), "upcoming-out")
+    table = retail.prepare_upcoming_weeks_job(spark, sf001, out)
+    assert table.columns == [c for c in retail.PREPARED_COLUMNS if c != "Weekly_Sales"]
+
+    def read(name):
+        return spark.read.option("header", True).option("inferSchema", True).csv(f"{out}/{name}")
+
+    assert read("prepared_csv").columns == table.columns and read("prepared_csv").count() == table.count()
+    counts = read("row_counts").first()
+    assert counts.sales_rows == counts.after_stores <= counts.after_features == table.count()
+    assert {r.table_name for r in read("duplicate_keys").collect()} == {"weekly_sales", "prepared"}
+    first = table.orderBy("Store", "Date").limit(5).collect()
+    assert [(r.Store, str(r.Date)) for r in read("preview").collect()] == [(r.Store, str(r.Date)) for r in first]
+
+
+def test_cube_derives_what_a_prepared_table_lacks(spark, sf001):
+    prepared = retail.prepared_from(spark, sf001)
+    bare = prepared.drop("Promo_Intensity", "Year", "Week")
+    assert_same_rows(retail.sales_cube(bare), retail.sales_cube(prepared).toPandas())
+    assert set(retail.ensure_derived(bare).columns) == set(prepared.columns)
