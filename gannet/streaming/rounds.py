@@ -1,72 +1,67 @@
 """Streaming round results: score each timed round and close it once its time is up.
 
-Guesses stream in as ``player, seq, ts, correct`` with the round's ``start``
-attached (a stream-static join with the rounds table); a row with a null
-``correct`` is the round's start and scores nothing.  Each player's state
-is the open round's start and running score; an event-time timeout at
-``start + limit`` closes the round and emits its result once the watermark
-passes it.  Guesses older than the watermark are late and dropped by Spark
-before they reach the state.
+Starts and guesses are two streams.  An interval join gives every guess the
+round that it falls into, and an aggregation keeps one running count for each
+round that is still open.  When the watermark has passed a round's time limit, the
+round's result is handed on and its state is dropped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
+from gannet.functions.numeric import level
 from gannet.plans.games import POINTS, ROUND_SECONDS
 
+OPEN_ROUND = "player long, start timestamp, correct long"
 
-def _level(score: int) -> str:
-    return "Hard" if score >= 100 else "Medium" if score >= 50 else "Easy"
 
+def correct_guesses(guesses: DataFrame, rounds: DataFrame, lateness_seconds: int,
+                    seconds: int = ROUND_SECONDS) -> DataFrame:
+    """``player, start, correct``: the number of right guesses of each round, once the round is over.
 
-def _result(player, score) -> pd.DataFrame:
-    score = int(score)
-    return pd.DataFrame({"player": [player], "score": [score], "level": [_level(score)],
-                         "summary": [f"Score: {score}, Level reached: {_level(score)}"]})
+    ``guesses`` (player, ts, correct) and ``rounds`` (player, start) are streams
+    whose rows come at most ``lateness_seconds`` after later ones.
+    """
+    # A round's start has to stay in memory until its last guess can no longer come.
+    patience = f"{lateness_seconds + seconds} seconds"
+    # Watermarks need a zoned timestamp; the session clock is UTC, so the instant is unchanged.
+    starts = rounds.select("player", F.col("start").cast("timestamp").alias("start")).withWatermark("start", patience)
+    guessed = (guesses.select(F.col("player").alias("_player"), F.col("ts").cast("timestamp").alias("_ts"), "correct")
+               .withWatermark("_ts", patience))
+    within = F.expr(f"player = _player AND _ts >= start AND _ts < start + INTERVAL {seconds} SECONDS")
+    points = guessed.join(starts, within).select("player", "start", F.col("correct").cast("long").alias("correct"))
+    # The start itself is worth nothing, but gives a round without guesses a result.
+    return (points.unionByName(starts.withColumn("correct", F.lit(0).cast("long"))).groupBy("player", "start")
+            .agg(F.sum(F.coalesce("correct", F.lit(0))).alias("correct")))
 
 
-def stream_round_results(guesses: DataFrame, rounds: DataFrame, seconds: int = ROUND_SECONDS,
-                         points: int = POINTS, lateness: str = "60 seconds") -> DataFrame:
-    """One row per round, ``player, score, level, summary``, emitted after the round's time limit."""
-    limit_us = seconds * 1_000_000
-    limit = F.make_dt_interval(secs=F.lit(seconds))
-    # Watermarks need a zoned timestamp; the session clock is UTC, so the instant is unchanged.
-    with_start = (guesses.withColumn("_event_time", F.col("ts").cast("timestamp"))
-                  .withWatermark("_event_time", lateness)
-                  .join(rounds.select(F.col("player").alias("_p"), "start"), F.col("player").eqNullSafe(F.col("_p")))
-                  .drop("_p")
-                  .where((F.col("ts") >= F.col("start")) & (F.col("ts") < F.col("start") + limit)))
-
-    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            _, score = state.get
-            state.remove()
-            yield _result(key[0], score)
-            return
-        existed = state.exists
-        start, score = state.get if existed else (None, 0)
-        for pdf in batches:
-            for st, correct in zip(pdf["start"], pdf["correct"]):
-                start = st if start is None else start
-                # A round without a player still closes, but scores nothing.
-                score += points if bool(correct) and key[0] is not None else 0
-        end_ms = int(pd.Timestamp(start).value // 1_000_000) + limit_us // 1000
-        if end_ms > state.getCurrentWatermarkMs():
-            state.update((start, int(score)))
-            state.setTimeoutTimestamp(end_ms)
-        elif existed:
-            # The round's time is up and its timeout is due: close it with these guesses.
-            state.remove()
-            yield _result(key[0], score)
-        # Otherwise the round was closed earlier and these guesses are late.
-
-    out = with_start.groupBy("player").applyInPandasWithState(
-        run, "player long, score long, level string, summary string", "start timestamp_ntz, score long",
-        "append", GroupStateTimeout.EventTimeTimeout)
-    return out.select("player", "score", "level", "summary")
+def start_scoring_rounds(guesses: DataFrame, rounds: DataFrame, run_dir: str, lateness_seconds: int = 600,
+                         available_now: bool = True) -> StreamingQuery:
+    """Write the result of every finished round under ``run_dir``; a restart goes on where it stopped."""
+    writer = (correct_guesses(guesses, rounds, lateness_seconds).writeStream.format("parquet").outputMode("append")
+              .option("path", os.path.join(run_dir, "finished"))
+              .option("checkpointLocation", os.path.join(run_dir, "checkpoint")))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def finished_rounds(spark: SparkSession, run_dir: str) -> DataFrame:
+    """``player, start, correct`` of the rounds that the stream has closed."""
+    return spark.read.schema(OPEN_ROUND).parquet(os.path.join(run_dir, "finished"))
+
+
+def open_rounds(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The same for the rounds that are still open, read from the stream's state while it is stopped."""
+    state = spark.read.format("statestore").option("operatorId", 0).load(os.path.join(run_dir, "checkpoint"))
+    return state.select("key.player", "key.start", F.col("value.sum").alias("correct"))
+
+
+def round_results(closed: DataFrame, points: int = POINTS) -> DataFrame:
+    """``player, score, level, summary`` of each round."""
+    return (closed.select("player", (F.col("correct") * points).alias("score")).withColumn("level", level("score"))
+            .withColumn("summary", F.format_string("Score: %d, Level reached: %s", F.col("score"), F.col("level"))))
