@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gannet.plans.rooms import MEMBERSHIP, _ord, room_leaderboard
+from gannet.streaming.ordered import apply_in_order
 
 _STATE_COLS = ["_member", "_join", "_score", "_ready"]
 
@@ -107,3 +108,47 @@ def read_leaderboard(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current leaderboard: per room, the rows of the latest batch that touched it."""
     board = _latest(spark.read.parquet(os.path.join(table_dir, "board")), ["room_id"])
     return board.where(F.col("player").isNotNull()).select("room_id", "player", "score", "rank")
+
+
+# --------------------------------------------------------------------------- starts and name claims, in order of time
+
+STARTS = "room_id long, event_id long, micros long"
+CLAIMS = "event_id long, name string, accepted boolean"
+
+
+def start_rules(room, events: list[list], memory: dict) -> list[tuple]:
+    """A room starts at a ready change that finds all its players ready; a waiting change re-arms it."""
+    ready = memory.setdefault("ready", {})
+    starts = []
+    for micros, event_id, kind, player in events:
+        player = str(player)
+        if kind == "join" or kind == "ready" and player in ready:
+            ready[player] = kind == "ready"
+        elif kind == "leave":
+            ready.pop(player, None)
+        elif kind == "waiting":
+            memory["started"] = False
+        if kind == "ready" and not memory.get("started") and ready and all(ready.values()):
+            memory["started"] = True
+            starts.append((room, event_id, micros))
+    return starts
+
+
+def claim_rules(name, events: list[list], memory: dict) -> list[tuple]:
+    """A name goes to the first claim; a release frees it."""
+    claims = []
+    for _, event_id, kind in events:
+        if kind == "claim":
+            claims.append((event_id, name, not memory.get("held")))
+        memory["held"] = kind == "claim"
+    return claims
+
+
+def stream_room_starts(changes: DataFrame, lateness: str = "10 minutes") -> DataFrame:
+    """The starts of ``gannet.plans.rooms.room_starts`` on a stream; ``micros`` is the time in microseconds."""
+    return apply_in_order(changes, "room_id", ["kind", "player"], start_rules, STARTS, lateness)
+
+
+def stream_name_claims(events: DataFrame, lateness: str = "10 minutes") -> DataFrame:
+    """The claims of ``gannet.plans.rooms.name_claims`` on a stream."""
+    return apply_in_order(events, "name", ["kind"], claim_rules, CLAIMS, lateness)
