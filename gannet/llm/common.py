@@ -67,7 +67,9 @@ def split_listed(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFra
     rest has to be shuffled to meet the list.
     """
     bits = stored(key_bits(listed.select(F.xxhash64("_id", "_hash").alias("key")), "key"), "listed-bits")
-    keyed = docs.withColumn("_text_hash", F.xxhash64("text")).withColumn("_key", F.xxhash64("doc_id", "_text_hash"))
+    # Lists name documents by long ids, and a hash depends on the type.
+    keyed = docs.withColumn("_text_hash", F.xxhash64("text")).withColumn(
+        "_key", F.xxhash64(F.col("doc_id").cast("long"), "_text_hash"))
     flagged = flag_known(keyed, "_key", bits, "_listed").drop("_key")
     return flagged.where("not _listed").drop("_listed"), flagged.where("_listed").drop("_listed")
 

@@ -162,11 +162,16 @@ def predict_language(docs: DataFrame, learned: dict[str, SuffixAutomaton], colum
 
 
 def keep_known_languages(docs: DataFrame, learned: dict[str, SuffixAutomaton]) -> DataFrame:
-    """The documents whose text has a language: all but those that are missing or have no letter."""
+    """The documents whose text has a language, with ``lang`` filled in where it was missing.
+
+    Texts that are missing or have no letter go.  All other columns stay as they are.
+    """
     if not learned:
         return docs.where(has_letter(F.col("text")))
-    return (predict_language(docs, learned, docs.columns).where(F.col("lang_pred") != UNKNOWN)
-            .select(*docs.columns))
+    # Columns get other names for the time being, so that none can clash with those of the prediction.
+    names = {c: c if c == "text" else f"_column_{i}" for i, c in enumerate(docs.columns)}
+    known = predict_language(docs.toDF(*names.values()), learned, list(names.values())).where(F.col("lang_pred") != UNKNOWN)
+    return known.select(*[(F.coalesce(name, "lang_pred") if c == "lang" else F.col(name)).alias(c) for c, name in names.items()])
 
 
 def has_letter(text: Column) -> Column:

@@ -82,6 +82,9 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, max_r
 
 
 def emit_mix(mixed: DataFrame, columns: list[str]) -> DataFrame:
-    """The mixed corpus itself: every document as many times as it is taken, with its copy number."""
+    """The mixed corpus itself: every document as many times as it is taken, with its copy number in ``copy``.
+
+    The copy number of an earlier mix is replaced.
+    """
     return (mixed.where(F.col("_copies") > 0)
-            .select(*columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy")))
+            .select(*[c for c in columns if c != "copy"], F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy")))

@@ -24,6 +24,7 @@ from gannet.llm.words import SPACED, Words, mix, read_words, slices, span_hashes
 
 ORDER = 4  # bytes of an n-gram
 SYMBOLS = list(b"#*$%&|<>")
+LEAST_SPREAD = 0.1  # bits a word between the quartiles of a language, where its texts differ less
 MAX_SYMBOLS = 10  # per 100 words of a text that the model learns from
 
 
@@ -209,15 +210,21 @@ def judge_documents(docs: DataFrame, min_words: int = 50, max_repeated: int = 50
     model.  ``base_failed`` marks texts with fewer than ``min_words`` words, or
     more than ``max_repeated`` per cent of them in repeated three-word windows.
     The bounds of a language lie ``width`` times the distance between the
-    quartiles outside of these, taken over the texts that pass the base rules.
+    quartiles outside of these, taken over the distinct texts that pass the base
+    rules, so that a text with many copies does not narrow them.
     Adds bits, lower, upper and kept.  A missing text has no words and fails.
     """
     measured = stored(measure(docs, kneser_ney(count_grams(docs, min_words, max_repeated))).withColumn(
         "base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))),
         "text-measures")
     quartiles = F.percentile_approx("bits", [0.25, 0.75], 10_000)
-    bands = stored(measured.where("not base_failed").groupBy(F.col("lang").alias("_lang")).agg(quartiles.alias("q")).select(
-        "_lang", (F.col("q")[0] - width * (F.col("q")[1] - F.col("q")[0])).alias("lower"),
-        (F.col("q")[1] + width * (F.col("q")[1] - F.col("q")[0])).alias("upper")), "perplexity-bands")
+    passing = measured.where("not base_failed").select(F.col("lang").alias("_lang"), "bits")
+    # Equal texts of a language have equal bits.  Copies leave the quartiles of the distinct texts alone; the model knows
+    # a text with many copies better than others, so the quartiles of all rows count too where they lie further out.
+    all_texts = passing.groupBy("_lang").agg(quartiles.alias("all"))
+    spread = width * F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(LEAST_SPREAD))
+    bands = stored(passing.distinct().groupBy("_lang").agg(quartiles.alias("q")).join(all_texts, "_lang").select(
+        "_lang", (F.least(F.col("q")[0], F.col("all")[0]) - spread).alias("lower"),
+        (F.greatest(F.col("q")[1], F.col("all")[1]) + spread).alias("upper")), "perplexity-bands")
     return (measured.join(bands, measured["lang"] == bands["_lang"], "left").drop("_lang")
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("bits").between(F.col("lower"), F.col("upper")), F.lit(False))))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,10 @@ from gannet.llm.words import slices, text_bytes
 # How the byte-level vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_encodings: dict[int, tuple[tiktoken.Encoding, np.ndarray]] = {}
+# Runs of white space that the split pattern would run out of stack on.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{5000,}")
+
+_encodings: dict[int, tuple[tiktoken.Encoding, tiktoken.Encoding, np.ndarray]] = {}
 
 
 def vocabulary_file(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> str:
@@ -32,18 +36,33 @@ def vocabulary_file(folder: str | None = None, name: str = "byte_bpe_50k.tiktoke
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The tokenizer of a rank file and the length in bytes of each of its tokens; built once per process."""
+def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, tiktoken.Encoding, np.ndarray]:
+    """The tokenizer of a rank file, one that doesn't split, and the length of each token; built once per process."""
     key = hash(ranks)
     if key not in _encodings:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         lengths = np.zeros(max(table.values()) + 1, np.int64)
         lengths[list(table.values())] = [len(token) for token in table]
-        _encodings[key] = (tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={}),
-                           lengths)
+        _encodings[key] = (*[tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=table, special_tokens={})
+                             for name, pattern in (("ranks", SPLIT_PATTERN), ("whole", r"(?s).+"))], lengths)
     return _encodings[key]
 
 
+def encode_text(encoding: tiktoken.Encoding, whole: tiktoken.Encoding, text: str) -> list[int]:
+    """The tokens of a text.
+
+    The pattern makes one piece of a run of white space, but for its last
+    character if a word follows.  Very long runs are cut out by that rule and
+    encoded with ``whole``, whose pattern takes all it gets as one piece.
+    """
+    tokens, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        tokens += encoding.encode_ordinary(text[at:run.start()]) + whole.encode_ordinary(text[run.start():end])
+        at = end
+    return tokens + encoding.encode_ordinary(text[at:])
+
+
 def section_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Byte offsets at which sections begin: every text, and every line within it."""
     lines = np.flatnonzero(data == 0x0A) + 1
@@ -65,10 +84,11 @@ def count_tokens(docs: DataFrame, vocabulary: str, crossing: str = "first") -> D
         ranks = file.read()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, lengths = _encoding(ranks)
+        encoding, whole, lengths = _encoding(ranks)
         for batch in slices(batches):
             data, offsets = text_bytes(batch.column("text"))
-            tokens = [np.array(encoding.encode_ordinary(text or ""), np.int64) for text in batch.column("text").to_pylist()]
+            tokens = [np.array(encode_text(encoding, whole, text or ""), np.int64)
+                      for text in batch.column("text").to_pylist()]
             ends = np.cumsum(lengths[np.concatenate(tokens)])
             begins = np.append(0, ends[:-1])[:len(ends)]
             # An empty text begins where the next one does, so its section is added by hand.

@@ -144,7 +144,7 @@ def score_quality(docs: DataFrame, seed: int = 5) -> DataFrame:
     good = dict(zip(map(tuple, patterns.tolist()), estimate_accuracies(patterns, counts).tolist()))
 
     share = min(1.0, SAMPLE_DOCUMENTS / counts.sum())
-    sample = (keyed.where((F.pmod("draw", F.lit(1_000_000)) < int(share * 1_000_000)) & F.col("text").isNotNull())
+    sample = (keyed.where((F.pmod("draw", F.lit(1 << 53)) / F.lit(float(1 << 53)) < share) & F.col("text").isNotNull())
               .select(F.col("text")).toArrow())
     words = read_words(sample.column("text"), SPACED, fold_case=False)
     weights = fit_scorer(*features(words), np.array([good[tuple(v)] for v in votes(words).tolist()]))
