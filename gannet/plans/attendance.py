@@ -161,15 +161,14 @@ def delete_users_job(spark: SparkSession, tables_dir: str, ids: DataFrame, sampl
                      out_dir: str | None = None) -> DataFrame:
     """Delete ``ids`` from the registry built from the sign-ups and return the new log store.
 
-    With ``out_dir`` the new registry, log store, face samples and the id
-    high-water mark (taken before the deletion) are written there as Parquet
-    snapshots, and the log store is read back from its snapshot.
+    The new registry, log store, face samples and the id high-water mark (taken
+    before the deletion) are written as Parquet snapshots to ``out_dir``, by
+    default a new folder under the work folder.
     """
+    out_dir = out_dir or fresh_path(work_root(spark), "after-deletion")
     t = Tables(spark, tables_dir)
     users = registered_users(t.user_signups)
     kept_users, kept_logs, kept_samples = delete_users(users, t.attendance_logs, samples, ids)
-    if out_dir is None:
-        return kept_logs
     write_parquet(id_high_water_mark(users), os.path.join(out_dir, "id_high_water_mark"))
     write_parquet(kept_users, os.path.join(out_dir, "users"))
     write_parquet(kept_samples, os.path.join(out_dir, "face_samples"))
@@ -188,8 +187,8 @@ def register_users_job(spark: SparkSession, tables_dir: str, out_dir: str | None
                        registry_dir: str | None = None) -> DataFrame:
     """Registration decisions for the sign-ups in ``tables_dir``.
 
-    With ``out_dir`` the new users, the quarantined submissions and the id
-    high-water mark are written there.  With ``registry_dir`` (an earlier
+    The new users, the quarantined submissions and the id high-water mark are
+    written to ``out_dir``, by default a new folder under the work folder.  With ``registry_dir`` (an earlier
     ``out_dir``) the submissions are merged into that registry: emails it
     holds are duplicates and ids at or below its high-water mark are never
     issued again; the written users table is the old registry plus the new
@@ -201,15 +200,15 @@ def register_users_job(spark: SparkSession, tables_dir: str, out_dir: str | None
         existing = spark.read.parquet(os.path.join(registry_dir, "users"))
         mark = spark.read.parquet(os.path.join(registry_dir, "id_high_water_mark")).first().high_water_mark
     decisions, users, quarantine = register_users(signups, existing, mark)
-    if out_dir is not None:
-        registry = users if existing is None else existing.unionByName(users)
-        write_parquet(registry, os.path.join(out_dir, "users"))
-        write_parquet(quarantine, os.path.join(out_dir, "quarantine"))
-        stored = spark.read.parquet(os.path.join(out_dir, "users"))
-        marks = id_high_water_mark(stored)
-        if mark is not None:
-            marks = marks.select(F.greatest(F.col("high_water_mark"), F.lit(mark)).alias("high_water_mark"))
-        write_parquet(marks, os.path.join(out_dir, "id_high_water_mark"))
+    out_dir = out_dir or fresh_path(work_root(spark), "registry")
+    registry = users if existing is None else existing.unionByName(users)
+    write_parquet(registry, os.path.join(out_dir, "users"))
+    write_parquet(quarantine, os.path.join(out_dir, "quarantine"))
+    stored = spark.read.parquet(os.path.join(out_dir, "users"))
+    marks = id_high_water_mark(stored)
+    if mark is not None:
+        marks = marks.select(F.greatest(F.col("high_water_mark"), F.lit(mark)).alias("high_water_mark"))
+    write_parquet(marks, os.path.join(out_dir, "id_high_water_mark"))
     return decisions
 
 
@@ -231,11 +230,13 @@ def daily_hours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attendance_history_job(spark: SparkSession, tables_dir: str, day=None, user_id: int | None = None,
                            out_path: str | None = None) -> DataFrame:
-    """The history with optional filters; with ``out_path`` exported as header CSV, newest first."""
+    """The history with optional filters, exported as header CSV, newest first.
+
+    It is written to ``out_path``, by default a new folder under the work folder.
+    """
     t = Tables(spark, tables_dir)
     history = attendance_history(t.attendance_logs, registered_users(t.user_signups), day, user_id)
-    if out_path is not None:
-        write_csv(history, out_path, order_by=["rank"])
+    write_csv(history, out_path or fresh_path(work_root(spark), "attendance-history"), order_by=["rank"])
     return history
 
 

@@ -28,7 +28,7 @@ from gannet.functions.numeric import exact_sum, late_label, safe_ratio
 from gannet.operators.history import asof_join, prior_aggregates
 from gannet.operators.ranking import ordered_split
 from gannet.session import fresh_path, work_root
-from gannet.sources.sinks import write_parquet
+from gannet.sources.sinks import write_csv, write_parquet
 from gannet.sources.tables import Tables
 
 DELIVERED = "delivered"
@@ -574,11 +574,9 @@ def order_seller_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_features_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """The per-order table; with ``out_path`` also written as header CSV in column order."""
-    feats = order_features_stored_inputs(spark, Tables(spark, tables_dir))
-    if out_path is not None:
-        from gannet.sources.sinks import write_csv
-        write_csv(feats, out_path, order_by=["order_id"])
+    """The per-order table, written as header CSV to ``out_path``, by default a new folder under the work folder."""
+    feats = stored_order_features(spark, tables_dir)
+    write_csv(feats, out_path or fresh_path(work_root(spark), "order-features-csv"), order_by=["order_id"])
     return feats
 
 

@@ -420,16 +420,20 @@ def null_profile_job(spark, tables_dir):
     return prepared_null_profile(prepared_from(spark, tables_dir))
 
 
-def _report_job(build):
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _report_job(build, csv_order: str | None = None):
+    def job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
         out = build(prepared_from(spark, tables_dir))
-        return out.drop("band_order") if "band_order" in out.columns else out
+        out = out.drop("band_order") if "band_order" in out.columns else out
+        if csv_order or out_path:
+            write_csv(out, out_path or fresh_path(work_root(spark), build.__name__), order_by=csv_order.split() if csv_order else ())
+        return out
     job.__name__ = f"{build.__name__}_job"
-    job.__doc__ = f"{build.__doc__}\n\n(Reads the table folder and prepares the weekly table first.)"
+    job.__doc__ = (f"{build.__doc__}\n\nReads the table folder and prepares the weekly table first."
+                   + ("  The report is also written as CSV, by default under the work folder." if csv_order else ""))
     return job
 
 
-weekly_total_sales_job = _report_job(weekly_total_sales)
+weekly_total_sales_job = _report_job(weekly_total_sales, csv_order="Date")
 store_dept_weekly_sales_job = _report_job(store_dept_weekly_sales)
 holiday_vs_regular_job = _report_job(holiday_vs_regular)
 promo_impact_job = _report_job(promo_impact)
@@ -437,7 +441,7 @@ store_total_sales_job = _report_job(store_total_sales)
 department_total_sales_job = _report_job(department_total_sales)
 avg_sales_by_store_type_job = _report_job(avg_sales_by_store_type)
 avg_sales_by_store_size_job = _report_job(avg_sales_by_store_size)
-reorder_points_job = _report_job(reorder_points)
+reorder_points_job = _report_job(reorder_points, csv_order="Store Dept")
 weekly_sales_trend_job = _report_job(weekly_sales_trend)
 top_ten_stores_job = _report_job(top_ten_stores)
 top_ten_departments_job = _report_job(top_ten_departments)
