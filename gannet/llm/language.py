@@ -166,11 +166,13 @@ def keep_known_languages(docs: DataFrame, learned: dict[str, SuffixAutomaton]) -
 
     Texts that are missing or have no letter go.  All other columns stay as they are.
     """
+    # Chosen before the prediction: a filter on its result would make Spark predict twice.
+    docs = docs.where(has_letter(F.col("text")))
     if not learned:
-        return docs.where(has_letter(F.col("text")))
+        return docs
     # Columns get other names for the time being, so that none can clash with those of the prediction.
     names = {c: c if c == "text" else f"_column_{i}" for i, c in enumerate(docs.columns)}
-    known = predict_language(docs.toDF(*names.values()), learned, list(names.values())).where(F.col("lang_pred") != UNKNOWN)
+    known = predict_language(docs.toDF(*names.values()), learned, list(names.values()))
     return known.select(*[(F.coalesce(name, "lang_pred") if c == "lang" else F.col(name)).alias(c) for c, name in names.items()])
 
 
