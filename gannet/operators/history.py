@@ -67,39 +67,33 @@ def prior_aggregates(df: DataFrame, by: Sequence[str], order: Sequence[Column |
     sums = dict(sums or {})
     maxes = dict(maxes or {})
     vals = {name: f"_v_{name}" for name in [*sums, *maxes]}
-    tagged = df.withColumn("_bucket", bucket)
+    # One struct holds key and bucket.  Its null fields equal each other, so rows with a null key
+    # form a group too, and the join and the final window share one shuffle of the rows.
+    tagged = df.withColumn("_at", F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(by)], bucket.alias("bucket")))
     for name, expr in [*sums.items(), *maxes.items()]:
         tagged = tagged.withColumn(vals[name], expr)
 
-    totals = (tagged.where(F.col("_bucket").isNotNull())
-              .groupBy(*by, "_bucket")
+    totals = (tagged.where(F.col("_at.bucket").isNotNull()).groupBy("_at")
               .agg(*[F.sum(vals[n]).alias(vals[n]) for n in sums],
                    *[F.max(vals[n]).alias(vals[n]) for n in maxes]))
-    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(_UNBOUNDED, -1)
-    whole = Window.partitionBy(*by)
+    whole = Window.partitionBy(*[f"_at.k{i}" for i in range(len(by))])
+    before = whole.orderBy("_at.bucket").rowsBetween(_UNBOUNDED, -1)
     extra = [F.sum(vals[n]).over(whole).alias(f"{n}_total") for n in sums] if key_totals else []
-    carry = totals.select(*by, "_bucket",
+    carry = totals.select(F.col("_at").alias("_carried_at"),
                           *[F.coalesce(F.sum(vals[n]).over(before), F.lit(0)).alias(f"_c_{n}") for n in sums],
                           *[F.max(vals[n]).over(before).alias(f"_c_{n}") for n in maxes], *extra)
 
-    # Null-safe on the key, so rows with a null key still form one group.
-    keyed = carry.select(*[F.col(c).alias(f"_k_{c}") for c in by], "_bucket",
-                         *[c for c in carry.columns if c not in by and c != "_bucket"])
-    joined = (tagged.join(keyed.withColumnRenamed("_bucket", "_kb"), on=[
-        *[F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in by], F.col("_bucket") == F.col("_kb")], how="left")
-        .drop("_kb", *[f"_k_{c}" for c in by]))
+    out = tagged.join(carry, F.col("_at") == F.col("_carried_at"), "left")
     end = 0 if include_current else -1
-    within = Window.partitionBy(*by, "_bucket").orderBy(*order).rowsBetween(_UNBOUNDED, end)
-    out = joined
+    within = Window.partitionBy("_at").orderBy(*order).rowsBetween(_UNBOUNDED, end)
+    known = F.col("_at.bucket").isNotNull()
     for n in sums:
         running = F.coalesce(F.sum(vals[n]).over(within), F.lit(0))
-        out = out.withColumn(n, F.when(F.col("_bucket").isNull(), F.lit(0))
-                             .otherwise(F.coalesce(F.col(f"_c_{n}"), F.lit(0)) + running))
+        out = out.withColumn(n, F.when(known, F.coalesce(F.col(f"_c_{n}"), F.lit(0)) + running).otherwise(F.lit(0)))
     for n in maxes:
         running = F.max(vals[n]).over(within)
-        out = out.withColumn(n, F.when(F.col("_bucket").isNotNull(),
-                                       F.greatest(F.col(f"_c_{n}"), running)))
-    return out.drop("_bucket", *vals.values(), *[f"_c_{n}" for n in vals])
+        out = out.withColumn(n, F.when(known, F.greatest(F.col(f"_c_{n}"), running)))
+    return out.drop("_at", "_carried_at", *vals.values(), *[f"_c_{n}" for n in vals])
 
 
 def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: str, right_time: str,

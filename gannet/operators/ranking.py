@@ -1,9 +1,9 @@
 """Ordering, top-k, splits and seeded sampling.
 
 Exact positions over a whole table normally need one task holding every
-row (an unpartitioned window).  ``global_positions`` instead numbers rows in
-buckets that follow the sort order, carrying the bucket sizes forward with a
-window over the bucket totals only (see ``gannet.operators.history``).
+row (an unpartitioned window).  ``global_positions`` instead cuts the table
+into sorted ranges, one a task, and numbers each range from where the ranges
+before it end.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gannet.operators.history import prior_aggregates
+from gannet.sources.sinks import materialize
 
-HASH_BUCKET_BITS = 16
+UNIT_BUCKET_BITS = 16
+# monotonically_increasing_id() holds the row's place in its partition in the lower bits, the partition above them.
+PLACE_BITS = 33
 
 
 def seeded_hash(seed: int, *cols: Column | str) -> Column:
@@ -23,43 +25,49 @@ def seeded_hash(seed: int, *cols: Column | str) -> Column:
     return F.xxhash64(F.lit(seed), *[F.col(c) if isinstance(c, str) else c for c in cols])
 
 
-def hash_bucket(h: Column, bits: int = HASH_BUCKET_BITS) -> Column:
-    """Top ``bits`` of a signed 64-bit hash, monotone in the hash."""
-    return F.shiftright(h, 64 - bits)
-
-
-def unit_bucket(score: Column, descending: bool = False, bits: int = HASH_BUCKET_BITS) -> Column:
+def unit_bucket(score: Column, descending: bool = False, bits: int = UNIT_BUCKET_BITS) -> Column:
     """Bucket of a score in [0, 1], monotone along the score (reversed for descending orders)."""
     b = F.floor(score * float(1 << bits))
     return -b if descending else b
 
 
-def global_positions(df: DataFrame, order: Sequence[Column | str], bucket: Column,
-                     name: str = "position", total: str | None = None) -> DataFrame:
-    """1-based position of each row in ``order`` (a total order) over the whole table.
+def global_positions(df: DataFrame, order: Sequence[Column | str], name: str = "position",
+                     total: str | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """1-based position of each row in ``order`` (a total order), over the whole table or within each ``by`` group.
 
-    ``bucket`` must be non-null and never decrease along ``order``.  Rows are
-    numbered inside each bucket, and each bucket starts after the sizes of
-    all earlier buckets.  With ``total`` the table's row count is added
+    Ranges follow the full sort key, so rows with equal scores or times are
+    spread over tasks like any others, and the rows are shuffled once.  They
+    are stored with their places, because a range must not change between
+    counting and numbering.  With ``total`` the table's row count is added
     under that name.
     """
-    out = prior_aggregates(df, by=[], order=order, bucket=bucket,
-                           sums={name: F.lit(1).cast("bigint")}, include_current=True,
-                           key_totals=total is not None)
-    out = out.withColumn(name, F.col(name).cast("bigint"))
-    if total is not None:
-        out = out.withColumnRenamed(f"{name}_total", total).withColumn(total, F.col(total).cast("bigint"))
-    return out
-
-
-def ordered_split(df: DataFrame, order: Sequence[Column | str], bucket: Column,
+    order = [*by, *order]
+    place = F.monotonically_increasing_id()
+    ranges = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", place), "ranges")
+    part = F.shiftright("_place", PLACE_BITS)
+    # One row a range, as many as the shuffle has partitions.
+    sizes = ranges.groupBy(part.alias("_range")).agg(F.count(F.lit(1)).alias("_size"))
+    everything = Window.orderBy("_range")
+    starts = sizes.select(
+        "_range", F.coalesce(F.sum("_size").over(everything.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"),
+        F.sum("_size").over(everything.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"))
+    position = F.col("_start") + F.col("_place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)) + 1
+    out = ranges.join(F.broadcast(starts), part == F.col("_range")).withColumn(name, position)
+    if by:
+        key = F.struct(*by)
+        first = out.groupBy(key.alias("_key")).agg(F.min(name).alias("_first"))
+        out = out.join(first, key == F.col("_key")).withColumn(name, F.col(name) - F.col("_first") + 1)
+    return out.select(*[c for c in df.columns if c != name], name, *([F.col("_total").alias(total)] if total else []))
+
+
+def ordered_split(df: DataFrame, order: Sequence[Column | str],
                   fraction: float = 0.8, train: str = "train", test: str = "test") -> DataFrame:
     """The first ``floor(fraction * n)`` rows in ``order`` are ``train``, the rest ``test``.
 
     Adds ``position`` and ``split``.  ``n`` is a one-row aggregate attached
     with a broadcast join (its size is one row).
     """
-    ranked = global_positions(df, order, bucket, total="_n")
+    ranked = global_positions(df, order, total="_n")
     cut = F.floor(F.col("_n") * F.lit(fraction))
     return (ranked.withColumn("split", F.when(F.col("position") <= cut, train).otherwise(test))
             .drop("_n"))
@@ -73,7 +81,7 @@ def random_split(df: DataFrame, key: str, test_fraction: float = 0.3, seed: int
     """
     h = seeded_hash(seed, key)
     tagged = df.withColumn("_h", h)
-    ranked = global_positions(tagged, ["_h", key], hash_bucket(F.col("_h")), name="_pos", total="_n")
+    ranked = global_positions(tagged, ["_h", key], name="_pos", total="_n")
     n_test = F.ceil(F.col("_n") * F.lit(test_fraction))
     return (ranked.withColumn("split", F.when(F.col("_pos") <= n_test, "test").otherwise("train"))
             .drop("_h", "_pos", "_n"))
@@ -134,14 +142,11 @@ def preview(df: DataFrame, order: Sequence[Column | str], n: int = 5) -> DataFra
     return df.orderBy(*order).limit(n)
 
 
-def flag_top_fraction(df: DataFrame, score: str, key: str, fraction: float,
-                      bits: int = HASH_BUCKET_BITS) -> DataFrame:
+def flag_top_fraction(df: DataFrame, score: str, key: str, fraction: float) -> DataFrame:
     """The ``max(1, floor(n * fraction))`` highest scores (ties by key ascending), ranked.
 
-    Scores must lie in [0, 1].  Returns the kept rows with ``rank``; no rows in, no rows out.
+    Returns the kept rows with ``rank``; no rows in, no rows out.
     """
-    ranked = global_positions(df, [F.desc(score), F.asc(key)],
-                              unit_bucket(F.col(score), descending=True, bits=bits), name="rank",
-                              total="_n")
+    ranked = global_positions(df, [F.desc(score), F.asc(key)], name="rank", total="_n")
     k = F.greatest(F.lit(1), F.floor(F.col("_n").cast("double") * F.lit(float(fraction))))
     return ranked.where(F.col("rank") <= k).drop("_n")

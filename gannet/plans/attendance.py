@@ -95,7 +95,7 @@ def attendance_history(logs: DataFrame, users: DataFrame, day=None, user_id: int
     Inner join on the user id (orphan and null-user logs drop out).  ``day``
     (a date or ISO date text) and ``user_id`` filter when given.  ``rank`` is
     1 for the newest time (missing times last, ties by higher id first),
-    numbered over the whole table with the bucketed global positions.
+    numbered over the whole table.
     """
     distinct = logs.dropDuplicates(["id"])
     j = distinct.join(users.select(F.col("id").alias("user_id"), "name"), "user_id", "inner")
@@ -106,9 +106,7 @@ def attendance_history(logs: DataFrame, users: DataFrame, day=None, user_id: int
     out = j.select("id", "name", "log_type", "timestamp", F.to_date("timestamp").alias("day"),
                    F.date_format("timestamp", "HH:mm:ss").alias("time"),
                    F.when(F.col("log_type") == "IN", "Clock In").otherwise("Clock Out").alias("action"))
-    hours = F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("timestamp"))
-    bucket = F.coalesce(-hours, F.lit(1 << 62).cast("bigint"))
-    return global_positions(out, [F.desc_nulls_last("timestamp"), F.desc("id")], bucket, name="rank")
+    return global_positions(out, [F.desc_nulls_last("timestamp"), F.desc("id")], name="rank")
 
 
 def daily_hours(logs: DataFrame) -> DataFrame:

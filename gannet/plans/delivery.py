@@ -222,17 +222,20 @@ def seller_late_rate_point_in_time(orders: DataFrame, items: DataFrame) -> DataF
                     safe_ratio(late, known).alias("seller_delay_rate_pit"))
 
 
+REVIEW_TEXT = ("review_comment_title", "review_comment_message")
+
+
 def review_rows(reviews: DataFrame, items: DataFrame, ready: bool = False) -> DataFrame:
-    """Each distinct review joined to every distinct seller of its order (any order status)."""
+    """Each distinct review joined to every distinct seller of its order (any order status), without its text."""
     sellers_of_order = (items if ready else distinct_items(items)).select("order_id", "seller_id").distinct()
-    return reviews.distinct().join(sellers_of_order, "order_id", "inner")
+    return reviews.distinct().drop(*REVIEW_TEXT).join(sellers_of_order, "order_id", "inner")
 
 
 def seller_prior_review_stats(reviews: DataFrame, items: DataFrame, ready: bool = False) -> DataFrame:
     """Per review and seller: mean score and share of scores <= 2 over the seller's earlier reviews."""
     rows = review_rows(reviews, items, ready)
-    order = ["review_creation_date", "order_id", "review_id", "review_score", "review_answer_timestamp",
-             "review_comment_title", "review_comment_message"]
+    # Reviews that tie in all of these have the same score, so their order changes no result.
+    order = ["review_creation_date", "order_id", "review_id", "review_score", "review_answer_timestamp"]
     scored = F.col("review_score").isNotNull()
     hist = prior_aggregates(rows, by=["seller_id"], order=order, bucket=history_bucket("review_creation_date"),
                             sums={"_s": F.col("review_score").cast("bigint"),
@@ -335,8 +338,7 @@ def time_ordered_split(orders: DataFrame, fraction: float = 0.8) -> DataFrame:
 
 def split_by_purchase_time(df: DataFrame, fraction: float = 0.8) -> DataFrame:
     """Add ``split`` and ``position`` to rows with ``order_id`` and ``order_purchase_timestamp``."""
-    return ordered_split(df, ["order_purchase_timestamp", "order_id"],
-                         history_bucket("order_purchase_timestamp"), fraction)
+    return ordered_split(df, ["order_purchase_timestamp", "order_id"], fraction)
 
 
 def class_weight(labelled: DataFrame, label: str = LABEL) -> DataFrame:
