@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gannet.operators.history import prior_aggregates
 from gannet.operators.ranking import global_positions
+from gannet.plans import delivery
 
 
 def totals(spark, rows):
@@ -48,6 +49,27 @@ def test_running_totals_shuffle_the_rows_once(spark, no_broadcast):
     assert sum("Exchange" in line and "payload" in below for line, below in zip(plan, plan[1:])) == 1
 
 
+@pytest.fixture
+def shop(spark):
+    """Made-up orders, items and reviews: one repeated item, one repeated review, and one that differs in its text alone."""
+    orders = spark.createDataFrame([("o1", "delivered"), ("o2", "delivered")], "order_id string, order_status string").withColumns(
+        {c: F.lit("2022-03-04").cast("timestamp_ntz") for c in
+         ("order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date")})
+    items = spark.createDataFrame([("o1", 1, "s"), ("o1", 1, "s"), ("o1", 2, "s"), ("o2", 1, "s")],
+                                  "order_id string, order_item_id int, seller_id string")
+    reviews = spark.createDataFrame([("r1", "o1", 5, None, "good"), ("r1", "o1", 5, None, "good"), ("r1", "o1", 5, None, "fine")],
+                                    "review_id string, order_id string, review_score int, review_comment_title string, "
+                                    "review_comment_message string")
+    return orders, items, reviews
+
+
+def test_items_and_reviews_meet_their_orders_in_one_shuffle_each(shop, no_broadcast):
+    orders, items, reviews = shop
+    for joined, rows in ((delivery.delivered_pairs(orders, items), 2), (delivery.review_rows(reviews, items), 2)):
+        assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+        assert joined.count() == rows
+
+
 @pytest.mark.parametrize("by", [[], ["room"]])
 def test_positions_of_equal_scores(spark, by):
     rows = [(("x", None)[i % 2], 0 if i % 10 else i % 7, i) for i in range(400)]
