@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from gannet.plans import delivery
 from gannet.plans import delivery_sql as sql
@@ -49,3 +50,13 @@ def test_medians_and_modes_of_small_columns(spark):
     filled = delivery.feature_fill_values(spark.createDataFrame(rows, schema))
     assert {r.feature: r.numeric_fill if r.kind == "numeric" else r.category_fill for r in filled.collect()} == {
         "total_price": 2.5, "n_items": 5.0, "SLA_days": 7.0, "total_freight": 1.0, "customer_state": "a"}
+
+
+def test_training_rows_are_found_without_moving_wide_rows(spark):
+    """Made-up orders, several of the same time."""
+    table = spark.range(50).select(F.col("id").cast("string").alias("order_id"), F.lit("wide").alias("total_price"),
+                                   F.timestamp_seconds(F.col("id") % 7).cast("timestamp_ntz").alias("order_purchase_timestamp"))
+    got = delivery.training_rows(table)
+    expected = delivery.split_by_purchase_time(table).where("split = 'train'")
+    assert sorted(r.order_id for r in got.collect()) == sorted(r.order_id for r in expected.collect())
+    assert "rangepartitioning" not in got._jdf.queryExecution().executedPlan().toString()
